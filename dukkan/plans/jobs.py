@@ -9,9 +9,13 @@ them as arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
-from dukkan.operators import reports
+from dukkan.operators import accounts, catalog, orders, reports
+from dukkan.session import new_run_dir
+from dukkan.sources import sinks
+from dukkan.sources.requests import route
 from dukkan.sources.tables import Tables
 
 
@@ -105,3 +109,143 @@ def coupon_usage_audit_job(spark: SparkSession, root: str) -> DataFrame:
 def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.delivery_backlog(t.shop_orders, t.order_items, t.email_logs, DEFAULT_AS_OF)
+
+
+# ---------------------------------------------------------------- catalogue
+
+def search_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Text search 'office' over all categories in the default display order."""
+    t = Tables(spark, root)
+    return catalog.search_catalog(t.products, t.categories, category="all", search="office", sort="featured").select(
+        "id", "sku", "name_ar", "price_sar", "category_slug", "category_name", "position"
+    )
+
+
+def catalog_page_job(spark: SparkSession, root: str) -> DataFrame:
+    """Second page of 100 of the 'office' category, cheapest first."""
+    t = Tables(spark, root)
+    return catalog.search_catalog(
+        t.products, t.categories, category="office", sort="price_asc", limit=100, page=2
+    ).select("id", "name_ar", "price_sar", "position")
+
+
+def active_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.active_categories(Tables(spark, root).categories).select(
+        "id", "slug", "name_ar", "sort_order", "position"
+    )
+
+
+def products_with_category_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.products_with_category(t.products, t.categories).select(
+        "id", "sku", "name_ar", "is_active", "category_name", "position"
+    )
+
+
+def product_details_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.product_details(t.products, t.categories, t.license_keys)
+
+
+# ---------------------------------------------------------------- accounts
+
+def user_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of every user who requested their profile."""
+    t = Tables(spark, root)
+    requesters = route(t.api_requests, "GET", path="/api/auth/profile").select("user_id")
+    return accounts.user_profiles(t.shop_users, requesters)
+
+
+def login_recording_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.record_logins(t.shop_users, accounts.login_events(t.api_requests))
+
+
+def user_signup_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register logged sign-ups; appends the new accounts to a committed snapshot."""
+    t = Tables(spark, root)
+    id_base = t.shop_users.agg(F.max("id")).first()[0] or 0
+    outcomes, new_users = accounts.register_users(t.shop_users, accounts.signup_requests(t.api_requests), id_base)
+    written = sinks.write_snapshot(
+        spark, {"shop_users_added": new_users, "signup_outcomes": outcomes}, new_run_dir(spark, "user_signup_load")
+    )
+    return written["signup_outcomes"]
+
+
+# ---------------------------------------------------------------- orders
+
+def track_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.track_orders(orders.tracking_probes(t.api_requests), t.shop_orders)
+
+
+def visible_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.visible_orders(orders.order_view_requests(t.api_requests), t.shop_orders, t.shop_users)
+
+
+def search_orders_admin_job(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders matching 'sara', one row per payment attempt, every match numbered."""
+    t = Tables(spark, root)
+    return orders.search_orders(t.shop_orders, t.payments, status="completed", search="sara", limit=None).select(
+        "order_id", "payment_id", "order_number", "customer_email", "total_sar", "payment_status", "position"
+    )
+
+
+def search_orders_page_job(spark: SparkSession, root: str) -> DataFrame:
+    """First page (30 rows) of orders matching 'ord-2026', without payments."""
+    t = Tables(spark, root)
+    return orders.search_orders(t.shop_orders, None, search="ord-2026", limit=30, page=1).select(
+        F.col("order_id").alias("id"), "order_number", "status", "created_at", "position"
+    )
+
+
+def customer_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    users = route(t.api_requests, "GET", path="/api/orders/my").filter(F.col("user_id").isNotNull()).select("user_id")
+    return orders.customer_orders(users, t.shop_orders, t.payments)
+
+
+def order_lines_masked_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.order_lines(t.order_items, t.shop_orders, t.license_keys, mask=True).select(
+        "id", "order_id", "product_name", "quantity", "total_price_sar", "license_key"
+    )
+
+
+def order_lines_admin_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.order_lines(t.order_items, t.shop_orders, t.license_keys, mask=False).select(
+        "id", "order_id", "license_sent", "license_key"
+    )
+
+
+def first_payment_per_order_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.first_payment_per_order(t.shop_orders, t.payments)
+
+
+def order_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.order_documents(t.shop_orders, t.order_items, t.license_keys, t.payments, admin=False)
+
+
+def order_documents_admin_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.order_documents(t.shop_orders, t.order_items, t.license_keys, t.payments, admin=True)
+
+
+def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write customer order documents as JSON (null fields kept) and return them flattened."""
+    t = Tables(spark, root)
+    docs = orders.order_documents(t.shop_orders, t.order_items, t.license_keys, t.payments, admin=False)
+    path = new_run_dir(spark, "export_order_documents") + "/order_documents"
+    sinks.export_json(docs, path)
+    written = spark.read.schema(docs.schema).json(path)
+    return written.select("order_id", "order_number", "status", "total_sar", "line_count", "payment_status")
+
+
+def resend_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    cands, _ = orders.resend_candidates(t.shop_orders, t.order_items, t.license_keys)
+    return cands
