@@ -87,19 +87,19 @@ def to_halalas(riyals: Column) -> Column:
 
 def halalas_to_riyals(halalas: Column) -> Column:
     """Whole halalas (any numeric or numeric text) to riyals as an exact decimal."""
-    return (F.try_cast(halalas.cast("string"), "decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+    return (halalas.cast("string").try_cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def is_whole_number_text(text: Column) -> Column:
     """True when the text is a number without a fractional part (1, -1, 1.0)."""
-    as_dec = F.try_cast(text, "decimal(38,9)")
+    as_dec = text.try_cast("decimal(38,9)")
     return F.coalesce(as_dec == F.floor(as_dec), F.lit(False))
 
 
 def whole_number(text: Column) -> Column:
     """The integer value of a whole-number text, else null (12abc, 1.5 and '' give null)."""
-    as_dec = F.try_cast(text, "decimal(38,9)")
-    return F.when(as_dec == F.floor(as_dec), F.try_cast(as_dec, "long"))
+    as_dec = text.try_cast("decimal(38,9)")
+    return F.when(as_dec == F.floor(as_dec), as_dec.try_cast("long"))
 
 
 def json_keys(body: Column) -> Column:

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
-from dukkan.operators import accounts, catalog, orders, reports
+from dukkan.operators import accounts, catalog, checkout, orders, reports
+from dukkan.plans import checkout_batch
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
+from dukkan.sources.carts import read_carts
 from dukkan.sources.requests import route
 from dukkan.sources.tables import Tables
 
@@ -249,3 +251,85 @@ def resend_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cands, _ = orders.resend_candidates(t.shop_orders, t.order_items, t.license_keys)
     return cands
+
+
+# ---------------------------------------------------------------- checkout
+
+def read_carts_job(spark: SparkSession, root: str) -> DataFrame:
+    return read_carts(Tables(spark, root).carts)
+
+
+def validate_carts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject every cart; rejected carts go to a quarantine with their reason."""
+    t = Tables(spark, root)
+    frames = checkout_batch.price_and_total(t)
+    outcomes = frames.validated.select("cart_id", "accepted", "reason")
+    rejected = frames.validated.filter(~F.col("accepted")).join(t.carts.select("cart_id", "body"), "cart_id", "inner")
+    written = sinks.write_snapshot(
+        spark,
+        {"cart_outcomes": outcomes, "rejected_carts": rejected.select("cart_id", "received_at", "body", "reason")},
+        new_run_dir(spark, "validate_carts"),
+    )
+    return written["cart_outcomes"]
+
+
+def price_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    frames = checkout_batch.price_and_total(Tables(spark, root))
+    return frames.lines.select(
+        "cart_id", "position", "product_id", "quantity", "unit_price_sar", "line_total_sar", "subtotal_sar"
+    )
+
+
+def quote_coupons_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checkout.quote_coupons(checkout.coupon_quote_requests(t.api_requests), t.coupons)
+
+
+def redeem_coupons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Coupon redemptions of accepted carts; the new use counters are written alongside."""
+    frames = checkout_batch.price_and_total(Tables(spark, root))
+    written = sinks.write_snapshot(
+        spark,
+        {"redemptions": frames.redemptions.select("cart_id", "coupon_code", "redeemed", "discount_sar"),
+         "coupons_used_count": frames.coupon_counts},
+        new_run_dir(spark, "redeem_coupons"),
+    )
+    return written["redemptions"]
+
+
+def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    frames = checkout_batch.price_and_total(Tables(spark, root))
+    return frames.totals.select("cart_id", "subtotal_sar", "discount_sar", "vat_rate", "vat_amount_sar", "total_sar")
+
+
+def create_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """New pending orders and lines for accepted carts, written as appended rows."""
+    t = Tables(spark, root)
+    frames = checkout_batch.price_and_total(t)
+    headers, lines = checkout_batch.build_orders(t, frames)
+    written = sinks.write_snapshot(
+        spark, {"shop_orders_added": headers, "order_items_added": lines}, new_run_dir(spark, "create_orders")
+    )
+    return written["shop_orders_added"].select(
+        "cart_id", F.col("id").alias("order_id"), "order_number", "user_id", "customer_email",
+        "customer_country", "coupon_code", "status", "total_sar",
+    )
+
+
+def initiate_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    requests, _ = checkout.initiate_payments(t.shop_orders, t.payments)
+    return requests
+
+
+def confirmation_outbox_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checkout.confirmation_outbox(t.shop_orders, t.order_items)
+
+
+def checkout_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole checkout batch, commit every output, and return the per-cart summary."""
+    t = Tables(spark, root)
+    outputs = checkout_batch.run_checkout_batch(spark, t)
+    written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "checkout_batch"))
+    return written["checkout_summary"]
