@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
-from dukkan.operators import accounts, catalog, checkout, orders, reports
-from dukkan.plans import checkout_batch
+from dukkan.operators import accounts, catalog, checkout, fulfilment, orders, reports
+from dukkan.plans import checkout_batch, payment_batch
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import read_carts
+from dukkan.sources.events import distinct_events, paid_events, parse_payment_events, verify_event_signatures
 from dukkan.sources.requests import route
 from dukkan.sources.tables import Tables
 
@@ -333,3 +334,102 @@ def checkout_batch_job(spark: SparkSession, root: str) -> DataFrame:
     outputs = checkout_batch.run_checkout_batch(spark, t)
     written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "checkout_batch"))
     return written["checkout_summary"]
+
+
+# ---------------------------------------------------------------- payments and fulfilment
+
+def parse_payment_events_job(spark: SparkSession, root: str) -> DataFrame:
+    return parse_payment_events(distinct_events(Tables(spark, root).payment_events))
+
+
+def verify_event_signatures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check webhook signatures; events that fail go to a quarantine with the reason."""
+    t = Tables(spark, root)
+    checked = verify_event_signatures(distinct_events(t.payment_events), payment_batch.WEBHOOK_SECRET)
+    written = sinks.write_snapshot(
+        spark,
+        {
+            "event_signatures": checked.select("event_id", "channel", "valid"),
+            "quarantined_events": checked.filter(~F.col("valid")).select(
+                "event_id", "received_at", "channel", "body", "signature", F.col("invalid_reason").alias("reason")
+            ),
+        },
+        new_run_dir(spark, "verify_event_signatures"),
+    )
+    return written["event_signatures"]
+
+
+def apply_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    good, _ = paid_events(t.payment_events, payment_batch.WEBHOOK_SECRET)
+    applied, _ = fulfilment.apply_payments(good, t.payments, t.shop_orders)
+    return applied.select("payment_id", "order_id", "payment_method", "previous_status", "amount_mismatch", "known_payment")
+
+
+def unfulfilled_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fulfilment.unfulfilled_lines(t.order_items, t.shop_orders, t.products)
+
+
+def allocate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Allocate keys to every waiting line of processing orders; sold keys and linked lines are written."""
+    t = Tables(spark, root)
+    waiting = fulfilment.unfulfilled_lines(t.order_items, t.shop_orders, t.products)
+    demand = waiting.join(
+        t.shop_orders.select(F.col("id").alias("order_id"), F.col("updated_at").alias("demand_time")), "order_id"
+    ).select("item_id", "order_id", "product_id", "demand_time")
+    allocations = fulfilment.allocate_keys(demand, t.license_keys).checkpoint()
+    sold, linked = fulfilment.allocation_updates(allocations, t.license_keys, t.order_items, as_of=DEFAULT_AS_OF)
+    written = sinks.write_snapshot(
+        spark,
+        {"allocations": allocations.drop("demand_time"), "license_keys_sold": sold, "order_items_linked": linked},
+        new_run_dir(spark, "allocate_keys"),
+    )
+    return written["allocations"]
+
+
+def licence_outbox_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fulfilment.licence_outbox(t.order_items, t.shop_orders, t.license_keys)
+
+
+def mark_delivered_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fulfilment.mark_delivered(t.email_logs, t.order_items, t.shop_orders)
+
+
+def licence_delivery_apply_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply sent licence mails; the updated orders and lines are written as a snapshot."""
+    t = Tables(spark, root)
+    report, updated_orders, updated_items = fulfilment.apply_deliveries(t.email_logs, t.shop_orders, t.order_items)
+    written = sinks.write_snapshot(
+        spark,
+        {
+            "delivery_report": report,
+            "shop_orders": payment_batch.overlay(t.shop_orders, updated_orders),
+            "order_items": payment_batch.overlay(t.order_items, updated_items),
+        },
+        new_run_dir(spark, "licence_delivery_apply"),
+    )
+    return written["delivery_report"]
+
+
+def licence_resend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Resend licence mails for every processing order; queued mails are written to an outbox."""
+    t = Tables(spark, root)
+    processing = t.shop_orders.filter(F.col("status") == "processing")
+    cands, _ = orders.resend_candidates(processing, t.order_items, t.license_keys)
+    outcomes, outbox = fulfilment.licence_resend(processing, cands)
+    written = sinks.write_snapshot(
+        spark, {"resend_outcomes": outcomes, "licence_outbox": outbox}, new_run_dir(spark, "licence_resend")
+    )
+    return written["resend_outcomes"]
+
+
+def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every valid paid event: payments, orders, key allocation and licence mails, all committed together."""
+    t = Tables(spark, root)
+    bases = {"payments": checkout_batch.max_id(t.payments), "email_logs": checkout_batch.max_id(t.email_logs)}
+    outputs = payment_batch.run_payment_batch(t, t.payment_events, payment_batch.WEBHOOK_SECRET, bases)
+    written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "payment_events_batch"))
+    return written["report"]
