@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
-from dukkan.operators import accounts, catalog, checkout, fulfilment, orders, reports
-from dukkan.plans import checkout_batch, payment_batch
+from dukkan.operators import accounts, catalog, checkout, fulfilment, maintenance, orders, reports
+from dukkan.plans import checkout_batch, payment_batch, seeds
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import read_carts
 from dukkan.sources.events import distinct_events, paid_events, parse_payment_events, verify_event_signatures
 from dukkan.sources.requests import route
-from dukkan.sources.tables import Tables
+from dukkan.functions.schemas import SHOP_TABLES
+from dukkan.sources.tables import Tables, read_table
 
 
 # ---------------------------------------------------------------- reports
@@ -433,3 +434,113 @@ def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
     outputs = payment_batch.run_payment_batch(t, t.payment_events, payment_batch.WEBHOOK_SECRET, bases)
     written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "payment_events_batch"))
     return written["report"]
+
+
+# ---------------------------------------------------------------- maintenance
+
+def read_key_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.read_key_lines(maintenance.key_import_requests(Tables(spark, root).api_requests))
+
+
+def license_key_import_job(spark: SparkSession, root: str) -> DataFrame:
+    """Import uploaded keys; the new stock rows are written next to the per-request report."""
+    t = Tables(spark, root)
+    report, new_keys = maintenance.import_license_keys(
+        maintenance.key_import_requests(t.api_requests), t.products, checkout_batch.max_id(t.license_keys)
+    )
+    written = sinks.write_snapshot(
+        spark, {"import_report": report, "license_keys_added": new_keys}, new_run_dir(spark, "license_key_import")
+    )
+    return written["import_report"]
+
+
+def product_creation_load_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    outcomes, new_products = maintenance.create_products(
+        t.products, t.categories, maintenance.product_requests(t.api_requests), checkout_batch.max_id(t.products)
+    )
+    written = sinks.write_snapshot(
+        spark, {"product_outcomes": outcomes, "products_added": new_products}, new_run_dir(spark, "product_creation_load")
+    )
+    return written["product_outcomes"]
+
+
+def product_patch_apply_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply logged product patches and write a new products snapshot (the input is never overwritten)."""
+    t = Tables(spark, root)
+    _, changed = maintenance.patch_products(t.products, maintenance.product_patches(t.api_requests))
+    changed = changed.checkpoint()
+    written = sinks.write_snapshot(
+        spark,
+        {"products_changed": changed, "products": payment_batch.overlay(t.products, changed)},
+        new_run_dir(spark, "product_patch_apply"),
+    )
+    return written["products_changed"].select(*maintenance.PATCHABLE_OUTPUT)
+
+
+def settings_change_apply_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests))
+
+
+def settings_map_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return maintenance.settings_map(maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests)))
+
+
+def cascade_deletes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delete every inactive user and every cancelled order under the declared rules; write the new snapshot."""
+    t = Tables(spark, root)
+    out = maintenance.apply_deletes(
+        t.shop_users, t.shop_orders, t.order_items, t.payments,
+        t.shop_users.filter(F.col("is_active") == F.lit(False)).select("id"),
+        t.shop_orders.filter(F.col("status") == "cancelled").select("id"),
+    )
+    written = sinks.write_snapshot(spark, out, new_run_dir(spark, "cascade_deletes"))
+    return written["report"]
+
+
+def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the default seeds where absent; report per table how many seeds were inserted and kept."""
+    t = Tables(spark, root)
+    settings = maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests))
+    stored = {"categories": t.categories, "settings": settings, "coupons": t.coupons, "shop_users": t.shop_users}
+    seed = seeds.seed_rows(spark, admin_email="admin@example.com")
+    bases = {name: checkout_batch.max_id(t.read(name)) for name in ("categories", "coupons", "shop_users")}
+    plan = seeds.plan_seed_load(stored, seed, bases)
+    report = None
+    for table, rows in plan.items():
+        part = rows.agg(F.count(F.lit(1)).alias("inserted")).select(
+            F.lit(table).alias("table_name"), F.lit(seed[table].count()).cast("long").alias("seeds"),
+            F.col("inserted").cast("long"),
+        )
+        report = part if report is None else report.unionByName(part)
+    written = sinks.write_snapshot(
+        spark, {"seed_report": report, **{f"{k}_added": v for k, v in plan.items()}}, new_run_dir(spark, "seed_insert_if_absent")
+    )
+    return written["seed_report"]
+
+
+def table_constraint_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    """List every constraint violation of the stored tables; write accepted and rejected rows separately."""
+    t = Tables(spark, root)
+    tables = {name: t.read(name) for name in SHOP_TABLES}
+    violations = None
+    for name, df in tables.items():
+        found = maintenance.validate_table(name, df, tables)
+        violations = found if violations is None else violations.unionByName(found)
+    violations = violations.checkpoint()
+    outputs = {"violations": violations}
+    for name, df in tables.items():
+        bad = violations.filter(F.col("table_name") == name).groupBy(F.col("row_id").alias("id")).agg(
+            F.collect_set(F.concat_ws(":", "rule", "column")).alias("reasons")
+        )
+        outputs[f"{name}_rejected"] = df.join(bad, "id", "inner")
+        outputs[f"{name}_accepted"] = df.join(bad, "id", "left_anti")
+    written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "table_constraint_validation"))
+    return written["violations"]
+
+
+def typed_table_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scan shop_orders with its declared schema, failing on a mismatch instead of inferring."""
+    return read_table(spark, root, "shop_orders", strict=True).select("id", "order_number", "status", "total_sar", "created_at")
