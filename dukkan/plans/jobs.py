@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
 from dukkan.operators import accounts, catalog, checkout, fulfilment, maintenance, orders, reports
-from dukkan.plans import checkout_batch, payment_batch, seeds
+from dukkan.plans import checkout_batch, pages, payment_batch, seeds
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import read_carts
@@ -21,6 +21,8 @@ from dukkan.sources.events import distinct_events, paid_events, parse_payment_ev
 from dukkan.sources.requests import route
 from dukkan.functions.schemas import SHOP_TABLES
 from dukkan.sources.tables import Tables, read_table
+from dukkan.streaming import payments as payment_stream
+from dukkan.streaming import rate_limits
 
 
 # ---------------------------------------------------------------- reports
@@ -544,3 +546,35 @@ def table_constraint_validation_job(spark: SparkSession, root: str) -> DataFrame
 def typed_table_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """Scan shop_orders with its declared schema, failing on a mismatch instead of inferring."""
     return read_table(spark, root, "shop_orders", strict=True).select("id", "order_number", "status", "total_sar", "created_at")
+
+
+# ---------------------------------------------------------------- streaming
+
+def rate_limit_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the request log through the windowed counter until it is consumed, then read the final report."""
+    work = new_run_dir(spark, "rate_limit_report")
+    query = rate_limits.start_rate_limit_stream(
+        spark, root, f"{work}/updates", f"{work}/checkpoint", file_pattern="api_requests.parquet"
+    )
+    query.awaitTermination()
+    return rate_limits.read_rate_limit_report(spark, f"{work}/updates")
+
+
+def payment_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the gateway log through payment processing until it is consumed, then read the applied payments."""
+    work = new_run_dir(spark, "payment_events_stream")
+    query = payment_stream.start_payment_stream(spark, root, root, work, file_pattern="payment_events.parquet")
+    query.awaitTermination()
+    return payment_stream.read_stream_report(spark, work)
+
+
+# ---------------------------------------------------------------- admin pages
+
+def admin_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pages.admin_dashboard(t.shop_orders, t.license_keys, t.shop_users, t.products, DEFAULT_AS_OF)
+
+
+def admin_reports_page_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pages.admin_reports_page(t.shop_orders, t.order_items, as_of=DEFAULT_AS_OF)
