@@ -156,3 +156,15 @@ def product_details(products: DataFrame, categories: DataFrame, keys: DataFrame)
         (count > 0).alias("in_stock"),
         parse_features(F.col("features")).alias("features"),
     )
+
+
+PRODUCT_DETAILS_SQL = """
+SELECT p.id, c.slug AS category_slug, p.price_sar,
+       coalesce(k.n, 0)::BIGINT AS stock_count, coalesce(k.n, 0) > 0 AS in_stock,
+       coalesce(CASE WHEN json_valid(p.features) AND json_type(p.features) = 'ARRAY'
+                     THEN from_json(p.features, '["VARCHAR"]') END, []::VARCHAR[]) AS features
+FROM products p JOIN categories c ON c.id = p.category_id
+LEFT JOIN (SELECT product_id, COUNT(*) AS n FROM license_keys WHERE status = 'available' GROUP BY product_id) k
+  ON k.product_id = p.id
+WHERE p.is_active
+"""

@@ -419,3 +419,197 @@ def validate_table(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> D
     for f in found[1:]:
         out = out.unionByName(f)
     return out.select(F.lit(name).alias("table_name"), "row_id", "rule", "column").distinct()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, stored tables)
+
+_WS = r"'^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$'"
+
+
+def _whole_sql(text: str) -> str:
+    dec = f"TRY_CAST({text} AS DECIMAL(38,9))"
+    return f"CASE WHEN {dec} = floor({dec}) THEN TRY_CAST({dec} AS BIGINT) END"
+
+
+def _truthy_sql(text: str) -> str:
+    return (f"(coalesce({text}, '') <> '' AND NOT coalesce(TRY_CAST({text} AS DECIMAL(38,9)) = 0, false) "
+            f"AND {text} <> 'false')")
+
+
+_IMPORT_CTES = f"""
+r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'POST' AND path = '/api/admin/licenses/import'),
+p AS (
+  SELECT request_id, ts, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM r
+),
+q AS (
+  SELECT request_id, ts, ok,
+         CASE WHEN ok THEN body->>'$.productId' END AS pid_text,
+         CASE WHEN ok AND json_type(body->'$.keys') = 'ARRAY' THEN body->'$.keys' END AS keys
+  FROM p
+),
+entries AS (
+  SELECT request_id, ts, pid_text, i, regexp_replace(keys->>('$[' || i || ']'), {_WS}, '', 'g') AS key_value
+  FROM (SELECT *, unnest(range(json_array_length(keys)::BIGINT)) AS i FROM q WHERE keys IS NOT NULL)
+)
+"""
+
+READ_KEY_LINES_SQL = "WITH" + _IMPORT_CTES + f"""
+SELECT request_id, (i + 1)::INTEGER AS position, {_whole_sql('pid_text')} AS product_id, key_value
+FROM entries WHERE length(key_value) >= 6
+"""
+
+LICENSE_KEY_IMPORT_SQL = "WITH" + _IMPORT_CTES + f""",
+judged AS (
+  SELECT request_id, {_whole_sql('pid_text')} AS product_id,
+         ok AND {_truthy_sql('pid_text')} AND coalesce(json_array_length(keys), 0) > 0 AS accepted
+  FROM q
+),
+counts AS (
+  SELECT e.request_id,
+         COUNT(*) FILTER (WHERE pr.id IS NOT NULL) AS added,
+         COUNT(*) FILTER (WHERE pr.id IS NULL) AS failed
+  FROM entries e JOIN judged j ON j.request_id = e.request_id AND j.accepted
+  LEFT JOIN products pr ON pr.id = j.product_id
+  WHERE coalesce(e.key_value, '') <> ''
+  GROUP BY e.request_id
+)
+SELECT j.request_id, j.product_id, coalesce(j.accepted, false) AS accepted,
+       coalesce(c.added, 0)::BIGINT AS added, coalesce(c.failed, 0)::BIGINT AS failed
+FROM judged j LEFT JOIN counts c USING (request_id)
+"""
+
+PRODUCT_CREATION_LOAD_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'POST' AND path = '/api/admin/products'),
+p AS (
+  SELECT request_id, ts, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM r
+),
+f AS (
+  SELECT request_id, ts, ok,
+         CASE WHEN ok THEN body->>'$.sku' END AS sku,
+         CASE WHEN ok THEN body->>'$.name_ar' END AS name_ar,
+         CASE WHEN ok THEN body->>'$.name_en' END AS name_en,
+         CASE WHEN ok THEN body->>'$.vendor' END AS vendor,
+         CASE WHEN ok THEN body->>'$.badge' END AS badge,
+         CASE WHEN ok THEN body->>'$.stock_mode' END AS stock_mode,
+         CASE WHEN ok THEN body->>'$.category_id' END AS category_text,
+         CASE WHEN ok THEN body->>'$.price_sar' END AS price_text
+  FROM p
+),
+g AS (
+  SELECT f.*, ok AND coalesce(sku, '') <> '' AND coalesce(f.name_ar, '') <> ''
+              AND {_truthy_sql('category_text')} AND {_truthy_sql('price_text')} AS present,
+         c.id IS NOT NULL AS known_category,
+         sku IN (SELECT sku FROM products WHERE sku IS NOT NULL) AS stored_sku
+  FROM f LEFT JOIN categories c ON c.id = {_whole_sql('category_text')}
+),
+h AS (
+  SELECT g.*, CASE WHEN present AND known_category AND NOT stored_sku
+                   THEN row_number() OVER (PARTITION BY sku, present AND known_category AND NOT stored_sku
+                                           ORDER BY ts, request_id) END AS rk
+  FROM g
+),
+o AS (
+  SELECT h.*, CASE WHEN NOT coalesce(present, false) THEN 'missing'
+                   WHEN NOT known_category THEN 'unknown_category'
+                   WHEN stored_sku OR coalesce(rk, 2) > 1 THEN 'duplicate_sku' END AS reason
+  FROM h
+)
+SELECT request_id, reason IS NULL AS accepted, reason, sku,
+       CASE WHEN coalesce(name_en, '') <> '' THEN name_en ELSE name_ar END AS name_en,
+       CASE WHEN coalesce(vendor, '') <> '' THEN vendor ELSE '' END AS vendor,
+       CASE WHEN coalesce(badge, '') <> '' THEN badge ELSE 'new' END AS badge,
+       CASE WHEN coalesce(stock_mode, '') <> '' THEN stock_mode ELSE 'manual' END AS stock_mode,
+       TRY_CAST(price_text AS DECIMAL(18,2)) AS price_sar
+FROM o
+"""
+
+PRODUCT_PATCH_APPLY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests
+           WHERE method = 'PUT' AND regexp_full_match(path, '/api/admin/products/[^/]+')),
+p AS (
+  SELECT request_id, ts, body, {_whole_sql("regexp_extract(path, '([^/]*)$', 1)")} AS product_id,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM r
+),
+k AS (SELECT *, CASE WHEN ok THEN json_keys(body) END AS names FROM p),
+a AS (
+  SELECT * FROM k
+  WHERE ok
+    AND len(list_intersect(names, ['name_ar','price_sar','original_price_sar','badge','badge_label_ar','is_active','is_featured'])) > 0
+    AND NOT (list_contains(names, 'name_ar') AND body->>'$.name_ar' IS NULL)
+    AND NOT (list_contains(names, 'price_sar') AND body->>'$.price_sar' IS NULL)
+),
+fields AS (SELECT unnest(['name_ar','price_sar','original_price_sar','badge','badge_label_ar','is_active','is_featured']) AS field),
+e AS (
+  SELECT a.product_id, a.ts, a.request_id, fields.field, a.body->>('$.' || fields.field) AS value
+  FROM a, fields WHERE list_contains(a.names, fields.field)
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, field ORDER BY ts DESC, request_id DESC) AS rn FROM e)
+  WHERE rn = 1
+),
+pv AS (
+  SELECT product_id, max(ts) AS patched_at,
+         bool_or(field = 'name_ar') AS has_name_ar, max(value) FILTER (WHERE field = 'name_ar') AS v_name_ar,
+         bool_or(field = 'price_sar') AS has_price_sar, max(value) FILTER (WHERE field = 'price_sar') AS v_price_sar,
+         bool_or(field = 'original_price_sar') AS has_original_price_sar,
+         max(value) FILTER (WHERE field = 'original_price_sar') AS v_original_price_sar,
+         bool_or(field = 'badge') AS has_badge, max(value) FILTER (WHERE field = 'badge') AS v_badge,
+         bool_or(field = 'badge_label_ar') AS has_badge_label_ar, max(value) FILTER (WHERE field = 'badge_label_ar') AS v_badge_label_ar,
+         bool_or(field = 'is_active') AS has_is_active, max(value) FILTER (WHERE field = 'is_active') AS v_is_active,
+         bool_or(field = 'is_featured') AS has_is_featured, max(value) FILTER (WHERE field = 'is_featured') AS v_is_featured
+  FROM last GROUP BY product_id
+)
+SELECT pr.id,
+       CASE WHEN has_name_ar THEN v_name_ar ELSE pr.name_ar END AS name_ar,
+       CASE WHEN has_price_sar THEN TRY_CAST(v_price_sar AS DECIMAL(18,2)) ELSE pr.price_sar END AS price_sar,
+       CASE WHEN has_original_price_sar THEN TRY_CAST(v_original_price_sar AS DECIMAL(18,2)) ELSE pr.original_price_sar END AS original_price_sar,
+       CASE WHEN has_badge THEN v_badge ELSE pr.badge END AS badge,
+       CASE WHEN has_badge_label_ar THEN v_badge_label_ar ELSE pr.badge_label_ar END AS badge_label_ar,
+       CASE WHEN has_is_active THEN (CASE WHEN lower(v_is_active) IN ('true', '1') THEN true
+                                          WHEN lower(v_is_active) IN ('false', '0') THEN false END)
+            ELSE pr.is_active END AS is_active,
+       CASE WHEN has_is_featured THEN (CASE WHEN lower(v_is_featured) IN ('true', '1') THEN true
+                                            WHEN lower(v_is_featured) IN ('false', '0') THEN false END)
+            ELSE pr.is_featured END AS is_featured,
+       patched_at AT TIME ZONE 'UTC' AS updated_at
+FROM products pr JOIN pv ON pv.product_id = pr.id
+"""
+
+SETTINGS_MAP_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'POST' AND path = '/api/settings'),
+c AS (SELECT request_id, ts, body->>'$.key' AS k, body->>'$.value' AS v FROM r
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY ts DESC, request_id DESC) AS rn
+           FROM c WHERE k IS NOT NULL AND k <> '')
+SELECT map_from_entries(coalesce(list((k, v)), [])) AS settings FROM ranked WHERE rn = 1
+"""
+
+
+def _constraint_sql() -> str:
+    from dukkan.functions.schemas import SHOP_TABLES
+
+    parts = []
+    for table in SHOP_TABLES:
+        for col in NOT_NULL.get(table, []):
+            parts.append(f"SELECT '{table}', id, 'not_null', '{col}' FROM {table} WHERE {col} IS NULL")
+        for col, allowed in ENUMS.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{table}', id, 'enum', '{col}' FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({values})")
+        for col in UNIQUE.get(table, []):
+            parts.append(
+                f"SELECT '{table}', id, 'unique', '{col}' FROM (SELECT id, row_number() OVER (PARTITION BY {col} ORDER BY id) AS rn "
+                f"FROM {table} WHERE {col} IS NOT NULL) WHERE rn > 1"
+            )
+    for child, col, parent in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', id, 'foreign_key', '{col}' FROM {child} c WHERE {col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{col})"
+        )
+    body = "\nUNION\n".join(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) AS v(table_name, row_id, rule, \"column\")"
+
+
+TABLE_CONSTRAINT_VALIDATION_SQL = _constraint_sql()

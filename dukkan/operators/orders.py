@@ -330,3 +330,10 @@ FROM order_items i JOIN shop_orders o ON o.id = i.order_id
 JOIN license_keys k ON k.id = i.license_key_id
 WHERE k.status = 'sold'
 """
+
+EXPORT_ORDER_DOCUMENTS_SQL = """
+SELECT o.id AS order_id, o.order_number, o.status, o.total_sar,
+       (SELECT COUNT(*) FROM order_items i WHERE i.order_id = o.id)::INTEGER AS line_count,
+       (SELECT p.status FROM payments p WHERE p.order_id = o.id ORDER BY p.id LIMIT 1) AS payment_status
+FROM shop_orders o
+"""

@@ -58,3 +58,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+TYPED_TABLE_SCAN_SQL = """
+SELECT id, order_number, status, total_sar, created_at AT TIME ZONE 'UTC' AS created_at FROM shop_orders
+"""
