@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 # Rows above which a lookup table is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Outcome of the size check per (plan, bound), so one job checks each lookup table once.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
     Used for the catalogue-sized tables (products, categories, coupons) that a
     hot product or coupon would otherwise skew in a sort-merge join. The check
-    reads at most ``max_rows + 1`` rows of the already-pruned projection.
+    reads at most ``max_rows + 1`` rows of the already-pruned projection, and
+    its outcome is remembered for the same plan within the session.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

@@ -5,7 +5,8 @@ row of a key to one task, and a window without ``partitionBy`` sends the whole
 table to one task. ``sequence_by`` gives the same numbers while splitting each
 group into buckets taken from a prefix of the sort key: rows are numbered
 inside (group, bucket), bucket sizes are counted (a small table), and each
-bucket's offset is the running total of the earlier buckets of its group.
+bucket's offset is the running total of the earlier buckets of its group
+(a table with one row per bucket, joined back on the bucket).
 """
 
 from __future__ import annotations
@@ -36,13 +37,6 @@ def value_bucket(col: Column, width: int, descending: bool = False) -> Column:
     return F.coalesce(base, F.lit(_LONG_MIN))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def sequence_by(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -59,12 +53,14 @@ def sequence_by(
     """
     keys = list(partition_by)
     tagged = df.withColumn("_bucket", bucket)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order_by))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Row number and bucket size come from one sorted pass over (group, bucket).
+    local = tagged.withColumn("_local", F.row_number().over(within)).withColumn(
+        "_n", F.count(F.lit(1)).over(whole)
     )
-    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = local.filter(F.col("_local") == 1).select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col("_bucket").alias("_o_bucket"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
@@ -74,7 +70,7 @@ def sequence_by(
         cond = cond & local[k].eqNullSafe(offsets[f"_o_{k}"])
     joined = local.join(offsets, cond, "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_bucket", "_local", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys]
+        "_bucket", "_local", "_n", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys]
     )
 
 

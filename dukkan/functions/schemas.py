@@ -147,3 +147,28 @@ SHOP_TABLES = [
     "categories", "products", "coupons", "shop_users", "shop_orders", "order_items",
     "license_keys", "payments", "email_logs",
 ]
+
+# Declared column defaults, applied only to columns a load omits ("now" is the load's as-of time).
+NOW = "now"
+DEFAULTS: dict[str, dict[str, object]] = {
+    "shop_users": {"role": "customer", "is_active": True, "created_at": NOW},
+    "categories": {"sort_order": 0, "is_active": True},
+    "products": {
+        "icon": "📦", "badge": "new", "duration_type": "lifetime", "stock_mode": "manual", "rating": 5.0,
+        "review_count": 0, "is_active": True, "is_featured": False, "sort_order": 0, "created_at": NOW,
+        "updated_at": NOW,
+    },
+    "license_keys": {"status": "available", "source": "manual", "created_at": NOW},
+    "shop_orders": {
+        "customer_country": "SA", "discount_sar": "0.00", "vat_rate": "15.00", "vat_amount_sar": "0.00",
+        "coupon_discount": "0.00", "status": "pending", "created_at": NOW, "updated_at": NOW,
+    },
+    "order_items": {"quantity": 1, "license_sent": False},
+    "payments": {"provider": "moyasar", "status": "initiated", "created_at": NOW, "updated_at": NOW},
+    "coupons": {
+        "discount_type": "percent", "max_uses": 1000, "used_count": 0, "min_order_sar": "0.00", "is_active": True,
+        "created_at": NOW,
+    },
+    "settings": {"updated_at": NOW},
+    "email_logs": {"status": "pending", "created_at": NOW},
+}

@@ -613,3 +613,41 @@ def _constraint_sql() -> str:
 
 
 TABLE_CONSTRAINT_VALIDATION_SQL = _constraint_sql()
+
+
+# ---------------------------------------------------------------- defaults and ids
+
+def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+    """Complete a partial load to the table's full schema.
+
+    Columns the load omits take their declared default (timestamps default to
+    ``as_of``); columns it carries keep their values, so an explicit null
+    stays null. Columns without a default are added as nulls.
+    """
+    from dukkan.functions.expressions import ts_lit
+    from dukkan.functions.schemas import DEFAULTS, NOW, SCHEMAS
+
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for field in SCHEMAS[table].fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            value = defaults[field.name]
+            lit = ts_lit(as_of) if value == NOW else F.lit(value)
+            cols.append(lit.cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def assign_ids(batch: DataFrame, id_base: int, order_by: list[Column], bucket: Column, name: str = "id") -> DataFrame:
+    """Give new rows increasing ids above ``id_base`` in ``order_by`` order.
+
+    ``bucket`` is a non-decreasing prefix of the sort key (see
+    ``dukkan.functions.ranking``), so numbering never sends the whole batch to
+    one task. Pass the highest id ever issued as ``id_base`` so deleted ids
+    are not reused.
+    """
+    numbered = sequence_by(batch, order_by, bucket, name="_seq")
+    return numbered.withColumn(name, (F.lit(id_base) + F.col("_seq")).cast("long")).drop("_seq")

@@ -16,7 +16,7 @@ from dukkan.operators import accounts, catalog, checkout, fulfilment, maintenanc
 from dukkan.plans import checkout_batch, pages, payment_batch, seeds
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
-from dukkan.sources.carts import read_carts
+from dukkan.sources.carts import parse_carts, read_carts
 from dukkan.sources.events import distinct_events, paid_events, parse_payment_events, verify_event_signatures
 from dukkan.sources.requests import route
 from dukkan.functions.schemas import SHOP_TABLES
@@ -266,9 +266,9 @@ def read_carts_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_carts_job(spark: SparkSession, root: str) -> DataFrame:
     """Accept or reject every cart; rejected carts go to a quarantine with their reason."""
     t = Tables(spark, root)
-    frames = checkout_batch.price_and_total(t)
-    outcomes = frames.validated.select("cart_id", "accepted", "reason")
-    rejected = frames.validated.filter(~F.col("accepted")).join(t.carts.select("cart_id", "body"), "cart_id", "inner")
+    validated = checkout.validate_carts(parse_carts(t.carts), t.products).checkpoint()
+    outcomes = validated.select("cart_id", "accepted", "reason")
+    rejected = validated.filter(~F.col("accepted")).join(t.carts.select("cart_id", "body"), "cart_id", "inner")
     written = sinks.write_snapshot(
         spark,
         {"cart_outcomes": outcomes, "rejected_carts": rejected.select("cart_id", "received_at", "body", "reason")},
@@ -291,7 +291,7 @@ def quote_coupons_job(spark: SparkSession, root: str) -> DataFrame:
 
 def redeem_coupons_job(spark: SparkSession, root: str) -> DataFrame:
     """Coupon redemptions of accepted carts; the new use counters are written alongside."""
-    frames = checkout_batch.price_and_total(Tables(spark, root))
+    frames = checkout_batch.price_and_total(Tables(spark, root), materialize=True)
     written = sinks.write_snapshot(
         spark,
         {"redemptions": frames.redemptions.select("cart_id", "coupon_code", "redeemed", "discount_sar"),
@@ -309,8 +309,9 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def create_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """New pending orders and lines for accepted carts, written as appended rows."""
     t = Tables(spark, root)
-    frames = checkout_batch.price_and_total(t)
+    frames = checkout_batch.price_and_total(t, materialize=True)
     headers, lines = checkout_batch.build_orders(t, frames)
+    headers = headers.checkpoint()
     written = sinks.write_snapshot(
         spark, {"shop_orders_added": headers, "order_items_added": lines}, new_run_dir(spark, "create_orders")
     )

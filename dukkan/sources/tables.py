@@ -63,3 +63,25 @@ class Tables:
 TYPED_TABLE_SCAN_SQL = """
 SELECT id, order_number, status, total_sar, created_at AT TIME ZONE 'UTC' AS created_at FROM shop_orders
 """
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the shop tables and its two views as temporary views for SQL users.
+
+    ``v_order_summary`` is one row per (order, payment attempt) with the
+    payment's status and method and the order's line count;
+    ``v_license_inventory`` is key stock per product, active or not.
+    """
+    from dukkan.functions.schemas import SHOP_TABLES
+    from dukkan.operators.reports import license_inventory, order_summary
+
+    t = Tables(spark, root)
+    names = []
+    for name in SHOP_TABLES:
+        t.read(name).createOrReplaceTempView(name)
+        names.append(name)
+    order_summary(t.shop_orders, t.payments, t.order_items).createOrReplaceTempView("v_order_summary")
+    license_inventory(t.products, t.license_keys, active_only=False, with_position=False).createOrReplaceTempView(
+        "v_license_inventory"
+    )
+    return names + ["v_order_summary", "v_license_inventory"]

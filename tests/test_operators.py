@@ -242,3 +242,22 @@ def test_snapshot_commit_json_nulls_and_strict_scan(spark, workdir, small_dir):
         .write.parquet(f"{bad}/shop_orders.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, bad, "shop_orders", strict=True)
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from dukkan.operators.maintenance import apply_defaults
+
+    partial = spark.createDataFrame([(1, "X", None)], "id long, code string, max_uses int")
+    row = apply_defaults(partial, "coupons", dt.datetime(2026, 7, 1)).collect()[0]
+    assert (row.code, row.max_uses, row.used_count, row.discount_type, row.is_active, row.created_at) == (
+        "X", None, 0, "percent", True, dt.datetime(2026, 7, 1))
+    assert row.discount_value is None
+
+
+def test_views_are_registered(spark, small_dir):
+    from dukkan.sources.tables import register_views
+
+    names = register_views(spark, small_dir)
+    assert "v_order_summary" in names
+    n = spark.sql("SELECT COUNT(*) AS n FROM v_license_inventory").collect()[0].n
+    assert n == spark.sql("SELECT COUNT(*) AS n FROM products").collect()[0].n
