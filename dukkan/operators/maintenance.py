@@ -651,3 +651,39 @@ def assign_ids(batch: DataFrame, id_base: int, order_by: list[Column], bucket: C
     """
     numbered = sequence_by(batch, order_by, bucket, name="_seq")
     return numbered.withColumn(name, (F.lit(id_base) + F.col("_seq")).cast("long")).drop("_seq")
+
+
+def check_unique(batch: DataFrame, existing: DataFrame, keys: list[str], order_by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a batch into rows whose key is new and rows that repeat a stored key or an earlier batch row.
+
+    Keys compare case-sensitively; a row with a null key part passes. The
+    first batch row of a key (by ``order_by``) wins, found with an aggregate
+    so a much-repeated key never gathers in one window task. Returns
+    ``(accepted, rejected)``, rejected with a ``reason``.
+    """
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    stored = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    tagged = batch.join(stored, keys, "left")
+    firsts = tagged.filter(has_key).groupBy(*keys).agg(
+        F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first")
+    )
+    tagged = tagged.join(firsts, keys, "left")
+    reason = (
+        F.when(~has_key, F.lit(None))
+        .when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit("duplicate_stored"))
+        .when(F.struct(*[F.col(c) for c in order_by]) != F.col("_first"), F.lit("duplicate_in_batch"))
+    )
+    judged = tagged.withColumn("reason", reason).drop("_stored", "_first")
+    return judged.filter(F.col("reason").isNull()).drop("reason"), judged.filter(F.col("reason").isNotNull())
+
+
+def check_foreign_keys(child: DataFrame, parent: DataFrame, column: str, parent_key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``column`` names a parent row (or is null) and orphans."""
+    parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
+    present = child.filter(F.col(column).isNull()).unionByName(
+        child.join(parents, F.col(column) == F.col("_pk"), "left_semi")
+    )
+    orphans = child.filter(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_pk"), "left_anti")
+    return present, orphans.withColumn("reason", F.lit(f"unknown_{column}"))

@@ -266,7 +266,7 @@ def read_carts_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_carts_job(spark: SparkSession, root: str) -> DataFrame:
     """Accept or reject every cart; rejected carts go to a quarantine with their reason."""
     t = Tables(spark, root)
-    validated = checkout.validate_carts(parse_carts(t.carts), t.products).checkpoint()
+    validated = sinks.materialize(checkout.validate_carts(parse_carts(t.carts), t.products), "validated_carts")
     outcomes = validated.select("cart_id", "accepted", "reason")
     rejected = validated.filter(~F.col("accepted")).join(t.carts.select("cart_id", "body"), "cart_id", "inner")
     written = sinks.write_snapshot(
@@ -291,7 +291,7 @@ def quote_coupons_job(spark: SparkSession, root: str) -> DataFrame:
 
 def redeem_coupons_job(spark: SparkSession, root: str) -> DataFrame:
     """Coupon redemptions of accepted carts; the new use counters are written alongside."""
-    frames = checkout_batch.price_and_total(Tables(spark, root), materialize=True)
+    frames = checkout_batch.price_and_total(Tables(spark, root), materialize_totals=True)
     written = sinks.write_snapshot(
         spark,
         {"redemptions": frames.redemptions.select("cart_id", "coupon_code", "redeemed", "discount_sar"),
@@ -309,9 +309,9 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def create_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """New pending orders and lines for accepted carts, written as appended rows."""
     t = Tables(spark, root)
-    frames = checkout_batch.price_and_total(t, materialize=True)
+    frames = checkout_batch.price_and_total(t, materialize_totals=True)
     headers, lines = checkout_batch.build_orders(t, frames)
-    headers = headers.checkpoint()
+    headers = sinks.materialize(headers, "new_orders")
     written = sinks.write_snapshot(
         spark, {"shop_orders_added": headers, "order_items_added": lines}, new_run_dir(spark, "create_orders")
     )
@@ -382,7 +382,7 @@ def allocate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     demand = waiting.join(
         t.shop_orders.select(F.col("id").alias("order_id"), F.col("updated_at").alias("demand_time")), "order_id"
     ).select("item_id", "order_id", "product_id", "demand_time")
-    allocations = fulfilment.allocate_keys(demand, t.license_keys).checkpoint()
+    allocations = sinks.materialize(fulfilment.allocate_keys(demand, t.license_keys), "allocations")
     sold, linked = fulfilment.allocation_updates(allocations, t.license_keys, t.order_items, as_of=DEFAULT_AS_OF)
     written = sinks.write_snapshot(
         spark,
@@ -472,7 +472,7 @@ def product_patch_apply_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply logged product patches and write a new products snapshot (the input is never overwritten)."""
     t = Tables(spark, root)
     _, changed = maintenance.patch_products(t.products, maintenance.product_patches(t.api_requests))
-    changed = changed.checkpoint()
+    changed = sinks.materialize(changed, "patched_products")
     written = sinks.write_snapshot(
         spark,
         {"products_changed": changed, "products": payment_batch.overlay(t.products, changed)},
@@ -532,7 +532,7 @@ def table_constraint_validation_job(spark: SparkSession, root: str) -> DataFrame
     for name, df in tables.items():
         found = maintenance.validate_table(name, df, tables)
         violations = found if violations is None else violations.unionByName(found)
-    violations = violations.checkpoint()
+    violations = sinks.materialize(violations, "violations")
     outputs = {"violations": violations}
     for name, df in tables.items():
         bad = violations.filter(F.col("table_name") == name).groupBy(F.col("row_id").alias("id")).agg(

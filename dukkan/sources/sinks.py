@@ -11,10 +11,15 @@ output).
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Independent tables of one snapshot are written by concurrent Spark jobs.
+MAX_PARALLEL_WRITES = 4
+
 COMMIT_MARKER = "_commit"
 
 
@@ -39,8 +44,13 @@ def write_snapshot(
     retried stream batch rewrite its own batch-named folder.
     """
     mode = "overwrite" if replace else "errorifexists"
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         df.write.mode(mode).parquet(f"{snapshot_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
+        list(pool.map(write, tables.items()))
     marker = spark.range(1).select(
         F.lit(_dt.datetime.now(_dt.timezone.utc).isoformat()).alias("committed_at"),
         F.lit(",".join(sorted(tables))).alias("tables"),
@@ -66,3 +76,18 @@ def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def quarantine(df: DataFrame, reason, path: str, mode: str = "errorifexists") -> None:
     """Write rejected rows with a ``reason`` column to a quarantine folder."""
     df.withColumn("reason", reason).write.mode(mode).parquet(path)
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint()`` but computes the plan
+    only once (a reliable checkpoint of an unpersisted plan computes it a
+    second time to save it). The folder is new for every call.
+    """
+    from dukkan.session import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -261,3 +261,18 @@ def test_views_are_registered(spark, small_dir):
     assert "v_order_summary" in names
     n = spark.sql("SELECT COUNT(*) AS n FROM v_license_inventory").collect()[0].n
     assert n == spark.sql("SELECT COUNT(*) AS n FROM products").collect()[0].n
+
+
+def test_check_unique_and_foreign_keys(spark):
+    from dukkan.operators.maintenance import check_foreign_keys, check_unique
+
+    stored = spark.createDataFrame([("A",)], "sku string")
+    batch = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B"), (4, "b"), (5, None)], "seq long, sku string")
+    ok, bad = check_unique(batch, stored, ["sku"], ["seq"])
+    assert sorted(r.seq for r in ok.collect()) == [2, 4, 5]
+    assert sorted((r.seq, r.reason) for r in bad.collect()) == [(1, "duplicate_stored"), (3, "duplicate_in_batch")]
+    parents = spark.createDataFrame([(1,)], "id long")
+    child = spark.createDataFrame([(10, 1), (11, 2), (12, None)], "id long, category_id long")
+    present, orphans = check_foreign_keys(child, parents, "category_id")
+    assert sorted(r.id for r in present.collect()) == [10, 12]
+    assert [(r.id, r.reason) for r in orphans.collect()] == [(11, "unknown_category_id")]
