@@ -40,7 +40,7 @@ def value_bucket(col: Column, width: int, descending: bool = False) -> Column:
 def sequence_by(
     df: DataFrame,
     order_by: Sequence[Column],
-    bucket: Column,
+    bucket: Column | None = None,
     partition_by: Sequence[str] = (),
     name: str = "position",
 ) -> DataFrame:
@@ -50,9 +50,24 @@ def sequence_by(
     ``time_bucket`` or ``value_bucket`` on the first sort column). The result
     equals ``row_number()`` over the same window, as a bigint, but no task holds
     more than one bucket of one group.
+
+    Without ``bucket`` the buckets are balanced ranges of the whole sort key:
+    the input is range-partitioned on (group, sort key), which samples split
+    points so every range holds about the same number of rows however the
+    keys are skewed (one group with a third of the rows, or many rows with one
+    timestamp), and the range number becomes the bucket. The tagged input is
+    written once to the shared checkpoint folder so both uses of it see the
+    same ranges.
     """
     keys = list(partition_by)
-    tagged = df.withColumn("_bucket", bucket)
+    if bucket is None:
+        from dukkan.sources.sinks import materialize
+
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        split = df.repartitionByRange(ranges, *[F.col(k) for k in keys], *order_by)
+        tagged = materialize(split.withColumn("_bucket", F.spark_partition_id().cast("long")), "ranked_input")
+    else:
+        tagged = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Row number and bucket size come from one sorted pass over (group, bucket).

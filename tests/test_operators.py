@@ -276,3 +276,16 @@ def test_check_unique_and_foreign_keys(spark):
     present, orphans = check_foreign_keys(child, parents, "category_id")
     assert sorted(r.id for r in present.collect()) == [10, 12]
     assert [(r.id, r.reason) for r in orphans.collect()] == [(11, "unknown_category_id")]
+
+
+def test_balanced_sequence_equals_row_number_when_one_group_and_one_instant_dominate(spark):
+    rng = random.Random(4)
+    instant = dt.datetime(2025, 11, 27, 12, 0, 0)
+    rows = [(i, "WELCOME10" if rng.random() < 0.5 else rng.choice(["A", "B", None]),
+             instant if rng.random() < 0.7 else instant + dt.timedelta(seconds=rng.randint(1, 5000)))
+            for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, code string, ts timestamp")
+    order = [F.col("ts").asc(), F.col("id").asc()]
+    got = sequence_by(df, order, partition_by=["code"], name="rank")
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy(*order)).cast("long"))
+    assert sorted(got.collect()) == sorted(want.collect())
