@@ -6,9 +6,10 @@ micro-batch). Each micro-batch runs the same steps as the batch job
 its changes as a snapshot named by its batch id, committed last.
 
 The state is the stored tables overlaid with the changes of every earlier
-committed batch: a payment applied (or set aside) in an earlier batch is not
-applied again, so a replayed or late event changes nothing, and no event is
-dropped for being late. A retried batch rebuilds the state from the batches
+committed batch, read from the latest compaction plus the batches after it.
+A payment applied (or set aside) in an earlier batch is not applied again,
+so a replayed or late event changes nothing, and no event is dropped for
+being late. A retried batch rebuilds the state from the batches
 before it only and overwrites its own folder, so a retry is harmless. The
 stream checkpoint records which batches are done, so a restart resumes
 after the last committed batch.
@@ -32,55 +33,88 @@ _DELTAS = {
 }
 
 
-def _committed_batches(spark: SparkSession, batches_dir: str, before: int) -> list[int]:
-    """Ids of committed batches below ``before`` (a batch counts once its marker exists)."""
+def _committed(spark: SparkSession, batches_dir: str, kind: str, before: int) -> list[int]:
+    """Ids of committed ``kind`` folders (``batch`` or ``compact``) below ``before``."""
     try:
-        markers = spark.read.json(f"{batches_dir}/*/{sinks.COMMIT_MARKER}").select(F.input_file_name().alias("f"))
+        markers = spark.read.json(f"{batches_dir}/{kind}=*/{sinks.COMMIT_MARKER}").select(
+            F.input_file_name().alias("f")
+        )
     except Exception:
         return []
-    ids = markers.select(F.regexp_extract("f", r"batch=(\d+)/", 1).cast("int").alias("b")).distinct()
+    ids = markers.select(F.regexp_extract("f", kind + r"=(\d+)/", 1).cast("int").alias("b")).distinct()
     return sorted(r.b for r in ids.filter(F.col("b") < before).collect())
 
 
+def _committed_batches(spark: SparkSession, batches_dir: str, before: int) -> list[int]:
+    return _committed(spark, batches_dir, "batch", before)
+
+
 class StreamState:
-    """Stored tables overlaid with the changes of earlier committed batches."""
+    """Stored tables overlaid with the changes of earlier committed batches.
 
-    def __init__(self, spark: SparkSession, base: Tables, batches_dir: str, batch_ids: list[int]):
+    Changes are read from the latest compaction below the batch (all changes
+    up to it, one row per id) plus the batch folders after it, so the number
+    of folders read per batch stays bounded.
+    """
+
+    def __init__(self, spark: SparkSession, base: Tables, batches_dir: str, before: int):
         self.spark = spark
         self.base = base
-        self.dirs = [f"{batches_dir}/batch={b}" for b in batch_ids]
+        compacts = _committed(spark, batches_dir, "compact", before)
+        self.compact = f"{batches_dir}/compact={compacts[-1]}" if compacts else None
+        start = compacts[-1] if compacts else -1
+        ids = [b for b in _committed_batches(spark, batches_dir, before) if b > start]
+        self.dirs = [f"{batches_dir}/batch={b}" for b in ids]
         self._cache: dict[str, DataFrame] = {}
 
-    def _deltas(self, output: str) -> DataFrame | None:
+    def _batch_rows(self, output: str) -> DataFrame | None:
         if not self.dirs:
             return None
         paths = [f"{d}/{output}" for d in self.dirs]
-        return self.spark.read.parquet(*paths).withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)/", 1).cast("int"))
+        return self.spark.read.parquet(*paths).withColumn(
+            "_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)/", 1).cast("int")
+        )
+
+    def changes(self, name: str) -> DataFrame | None:
+        """Latest changed row per id of one table, with the batch that wrote it."""
+        frames = [d for d in (self._batch_rows(o) for o in _DELTAS.get(name, ())) if d is not None]
+        if self.compact is not None and name in _DELTAS:
+            frames.insert(0, self.spark.read.parquet(f"{self.compact}/{name}"))
+        if not frames:
+            return None
+        cols = self.base.read(name).columns
+        changed = frames[0].select(*cols, "_batch")
+        for f in frames[1:]:
+            changed = changed.unionByName(f.select(*cols, "_batch"))
+        latest = changed.groupBy("id").agg(F.max_by(F.struct(*cols, "_batch"), F.col("_batch")).alias("_row"))
+        return latest.select("_row.*")
 
     def read(self, name: str) -> DataFrame:
         if name in self._cache:
             return self._cache[name]
         base = self.base.read(name)
-        frames = [d for d in (self._deltas(o) for o in _DELTAS.get(name, ())) if d is not None]
-        if frames:
-            changed = frames[0]
-            for f in frames[1:]:
-                changed = changed.unionByName(f)
+        changed = self.changes(name)
+        if changed is not None:
             # The latest batch's version of a row wins.
-            latest = changed.groupBy("id").agg(F.max_by(F.struct(*base.columns), F.col("_batch")).alias("_row"))
-            changed = latest.select("_row.*")
             base = base.join(changed.select("id"), "id", "left_anti").unionByName(changed.select(*base.columns))
         self._cache[name] = base
         return base
 
     def seen_payments(self) -> DataFrame | None:
         """Payment ids whose first valid event was handled (applied or set aside) in an earlier batch."""
-        if not self.dirs:
+        frames = []
+        if self.compact is not None:
+            frames.append(self.spark.read.parquet(f"{self.compact}/seen_payments"))
+        if self.dirs:
+            frames.append(self.spark.read.parquet(*[f"{d}/report" for d in self.dirs]).select(
+                F.col("provider_payment_id").alias("payment_id")))
+            frames.append(self.spark.read.parquet(*[f"{d}/set_aside_events" for d in self.dirs]).select("payment_id"))
+        if not frames:
             return None
-        applied = self.spark.read.parquet(*[f"{d}/report" for d in self.dirs]).select(
-            F.col("provider_payment_id").alias("payment_id"))
-        aside = self.spark.read.parquet(*[f"{d}/set_aside_events" for d in self.dirs]).select("payment_id")
-        return applied.unionByName(aside)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def max_id(self, name: str) -> int:
         value = self.read(name).agg(F.max("id")).first()[0]
@@ -92,10 +126,29 @@ class StreamState:
         return self.read(name)
 
 
+def compact_changes(spark: SparkSession, base: Tables, batches_dir: str, through: int) -> None:
+    """Fold the changes of every committed batch up to ``through`` into ``compact=<through>``."""
+    state = StreamState(spark, base, batches_dir, through + 1)
+    outputs = {name: state.changes(name) for name in _DELTAS}
+    outputs = {k: v for k, v in outputs.items() if v is not None}
+    seen = state.seen_payments()
+    if seen is not None:
+        outputs["seen_payments"] = seen.distinct()
+    if outputs:
+        sinks.write_snapshot(spark, outputs, f"{batches_dir}/compact={through}", replace=True)
+
+
+COMPACT_EVERY = 20
+
+
 def process_batch(spark: SparkSession, base: Tables, batches_dir: str, events: DataFrame, batch_id: int,
-                  secret: str | None = WEBHOOK_SECRET) -> None:
-    """Apply one micro-batch of raw events and commit its snapshot under ``batch=<batch_id>``."""
-    state = StreamState(spark, base, batches_dir, _committed_batches(spark, batches_dir, batch_id))
+                  secret: str | None = WEBHOOK_SECRET, compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one micro-batch of raw events and commit its snapshot under ``batch=<batch_id>``.
+
+    Every ``compact_every`` batches the changes so far are folded into one
+    compaction folder, which later batches read instead of all earlier batches.
+    """
+    state = StreamState(spark, base, batches_dir, batch_id)
     seen = state.seen_payments()
     if seen is not None:
         ids = F.get_json_object(F.col("body"), "$.data.id")
@@ -105,6 +158,8 @@ def process_batch(spark: SparkSession, base: Tables, batches_dir: str, events: D
     bases = {"payments": state.max_id("payments"), "email_logs": state.max_id("email_logs")}
     outputs = run_payment_batch(state, events, secret, bases)
     sinks.write_snapshot(spark, outputs, f"{batches_dir}/batch={batch_id}", replace=True)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_changes(spark, base, batches_dir, batch_id)
 
 
 def start_payment_stream(
@@ -115,6 +170,7 @@ def start_payment_stream(
     file_pattern: str = "*.parquet",
     secret: str | None = WEBHOOK_SECRET,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Start the stream over event files in ``source_dir``; state and outputs live under ``work_dir``.
 
@@ -130,7 +186,7 @@ def start_payment_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, base, batches_dir, batch, batch_id, secret)
+        process_batch(spark, base, batches_dir, batch, batch_id, secret, compact_every)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -8,6 +8,7 @@ import hmac
 import json
 import os
 import random
+import shutil
 from decimal import Decimal
 
 from dukkan.plans.payment_batch import run_payment_batch
@@ -84,11 +85,14 @@ def test_payment_stream_with_restart_equals_batch(spark, workdir):
 
     work = f"{workdir}/stream"
     land(0)
-    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET)
+    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET,
+                                            compact_every=2)
     q.awaitTermination()
     land(1)
     land(2)
-    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET)
+    # Compaction after every second batch: the third batch reads the compaction, not the batch folders.
+    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET,
+                                            compact_every=2)
     q.awaitTermination()
     streamed = payment_stream.read_stream_report(spark, work)
 
@@ -97,6 +101,7 @@ def test_payment_stream_with_restart_equals_batch(spark, workdir):
     assert as_bag(streamed.select(*batch["report"].columns).collect()) == as_bag(batch["report"].collect())
     assert streamed.count() > 0
 
+    assert os.path.isdir(f"{work}/batches/compact=1")
     # A third start finds nothing new and changes nothing.
     q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET)
     q.awaitTermination()
@@ -121,8 +126,6 @@ def test_rate_limit_stream_with_restart_equals_batch(spark, workdir):
     rate_limits.start_rate_limit_stream(spark, f"{landing}/a", out, ck).awaitTermination()
     # The rest, plus a row logged two hours late, arrive after a restart.
     table(spark, "api_requests", rows[1000:] + [late]).coalesce(1).write.parquet(f"{landing}/b")
-    import shutil
-
     for f in os.listdir(f"{landing}/b"):
         if f.endswith(".parquet"):
             shutil.copy(f"{landing}/b/{f}", f"{landing}/a/late-{f}")
@@ -130,4 +133,3 @@ def test_rate_limit_stream_with_restart_equals_batch(spark, workdir):
     got = rate_limits.read_rate_limit_report(spark, out)
     want = rate_limits.rate_limit_report(table(spark, "api_requests", rows + [late]))
     assert as_bag(got.collect()) == as_bag(want.collect())
-    assert got.filter("over_api").count() >= 0
