@@ -17,7 +17,13 @@ from dukkan.plans import checkout_batch, pages, payment_batch, seeds
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import parse_carts, read_carts
-from dukkan.sources.events import distinct_events, paid_events, parse_payment_events, verify_event_signatures
+from dukkan.sources.events import (
+    distinct_events,
+    event_quarantine_report,
+    paid_events,
+    parse_payment_events,
+    verify_event_signatures,
+)
 from dukkan.sources.requests import route
 from dukkan.functions.schemas import SHOP_TABLES
 from dukkan.sources.tables import Tables, read_table
@@ -363,6 +369,11 @@ def verify_event_signatures_job(spark: SparkSession, root: str) -> DataFrame:
     return written["event_signatures"]
 
 
+def event_quarantine_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected gateway events per day, channel and reason."""
+    return event_quarantine_report(Tables(spark, root).payment_events, payment_batch.WEBHOOK_SECRET)
+
+
 def apply_payments_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     good, _ = paid_events(t.payment_events, payment_batch.WEBHOOK_SECRET)
