@@ -421,7 +421,7 @@ def validate_table(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> D
     return out.select(F.lit(name).alias("table_name"), "row_id", "rule", "column").distinct()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, stored tables)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB, stored tables)
 
 _WS = r"'^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$'"
 

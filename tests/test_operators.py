@@ -141,6 +141,7 @@ def _requests(spark, rows):
 
 def test_key_import_trims_skips_blanks_and_keeps_duplicates(spark):
     products = table(spark, "products", [{"id": 7, "sku": "s", "name_ar": "n", "price_sar": Decimal("1")}])
+    # Made-up uploads, including padded, blank and unparseable ones.
     reqs = _requests(spark, [
         ("POST", "/api/admin/licenses/import", {"productId": 7, "keys": ["  KEY-AAAA\r", "\t \t", "KEY-AAAA", "abc"]}),
         ("POST", "/api/admin/licenses/import", {"productId": 8, "keys": ["KEY-B"]}),
