@@ -444,7 +444,7 @@ def licence_resend_job(spark: SparkSession, root: str) -> DataFrame:
 def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply every valid paid event: payments, orders, key allocation and licence mails, all committed together."""
     t = Tables(spark, root)
-    bases = {"payments": checkout_batch.max_id(t.payments), "email_logs": checkout_batch.max_id(t.email_logs)}
+    bases = checkout_batch.max_ids({"payments": t.payments, "email_logs": t.email_logs})
     outputs = payment_batch.run_payment_batch(t, t.payment_events, payment_batch.WEBHOOK_SECRET, bases)
     written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "payment_events_batch"))
     return written["report"]
@@ -520,7 +520,7 @@ def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     settings = maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests))
     stored = {"categories": t.categories, "settings": settings, "coupons": t.coupons, "shop_users": t.shop_users}
     seed = seeds.seed_rows(spark, admin_email="admin@example.com")
-    bases = {name: checkout_batch.max_id(t.read(name)) for name in ("categories", "coupons", "shop_users")}
+    bases = checkout_batch.max_ids({name: t.read(name) for name in ("categories", "coupons", "shop_users")})
     plan = seeds.plan_seed_load(stored, seed, bases)
     report = None
     for table, rows in plan.items():
