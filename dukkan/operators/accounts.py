@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dukkan.functions.expressions import is_json_object, non_empty
-from dukkan.functions.ranking import sequence_by, time_bucket
+from dukkan.functions.ranking import sequence_by
 from dukkan.sources.requests import route
 
 PROFILE_COLUMNS = ["id", "name", "email", "phone", "role", "company_name", "created_at"]
@@ -85,7 +85,6 @@ def register_users(users: DataFrame, signups: DataFrame, id_base: int) -> tuple[
     accepted = sequence_by(
         outcomes.filter("accepted"),
         [F.col("ts").asc(), F.col("request_id").asc()],
-        time_bucket(F.col("ts"), 86400),
         name="seq",
     )
     new_users = accepted.select(

@@ -20,11 +20,10 @@ from dukkan.functions.expressions import (
     trim_whitespace,
     whole_number,
 )
-from dukkan.functions.ranking import sequence_by, time_bucket
+from dukkan.functions.ranking import sequence_by
 from dukkan.functions.schemas import ENUMS, FOREIGN_KEYS, MONEY, NOT_NULL, UNIQUE
 from dukkan.sources.requests import last_path_segment, route
 
-_DAY = 86400
 _STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
 
@@ -102,7 +101,7 @@ def import_license_keys(imports: DataFrame, products: DataFrame, key_id_base: in
     added = sequence_by(
         keys.filter(F.col("known_id").isNotNull()),
         [F.col("ts").asc(), F.col("request_id").asc(), F.col("pos").asc()],
-        time_bucket(F.col("ts"), _DAY), name="seq",
+        name="seq",
     )
     new_keys = added.select(
         (F.lit(key_id_base) + F.col("seq")).cast("long").alias("id"), "product_id", "key_value",
@@ -194,7 +193,7 @@ def create_products(products: DataFrame, categories: DataFrame, rows: DataFrame,
         F.coalesce(truthy, F.lit(False)).alias("is_featured"),
     ).withColumn("accepted", F.col("reason").isNull())
     numbered = sequence_by(
-        out.filter("accepted"), [F.col("ts").asc(), F.col("request_id").asc()], time_bucket(F.col("ts"), _DAY), name="seq"
+        out.filter("accepted"), [F.col("ts").asc(), F.col("request_id").asc()], name="seq"
     )
     new_products = numbered.select(
         (F.lit(id_base) + F.col("seq")).cast("long").alias("id"), "sku", "category_id", "vendor", "name_ar", "name_en",
@@ -641,12 +640,13 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
     return df.select(*cols)
 
 
-def assign_ids(batch: DataFrame, id_base: int, order_by: list[Column], bucket: Column, name: str = "id") -> DataFrame:
+def assign_ids(batch: DataFrame, id_base: int, order_by: list[Column], bucket: Column | None = None,
+               name: str = "id") -> DataFrame:
     """Give new rows increasing ids above ``id_base`` in ``order_by`` order.
 
-    ``bucket`` is a non-decreasing prefix of the sort key (see
-    ``dukkan.functions.ranking``), so numbering never sends the whole batch to
-    one task. Pass the highest id ever issued as ``id_base`` so deleted ids
+    Numbering runs over balanced ranges of the sort key (or over ``bucket``, a
+    non-decreasing prefix of it; see ``dukkan.functions.ranking``), so it never
+    sends the whole batch to one task. Pass the highest id ever issued as ``id_base`` so deleted ids
     are not reused.
     """
     numbered = sequence_by(batch, order_by, bucket, name="_seq")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dukkan.functions.expressions import SOLD_STATUSES, contains_like
-from dukkan.functions.ranking import first_per_key, paginate, sequence_by, time_bucket
+from dukkan.functions.ranking import first_per_key, paginate, sequence_by
 from dukkan.sources.requests import query_param, route
 
-_NEWEST_FIRST_DAY = 86400
 
 
 # ---------------------------------------------------------------- tracking and access
@@ -144,7 +143,7 @@ def search_orders(
         order = order + [F.col("payment_id").asc_nulls_first()]
     if limit is not None:
         return paginate(picked, order, limit, page)
-    return sequence_by(picked, order, time_bucket(F.col("created_at"), _NEWEST_FIRST_DAY, descending=True))
+    return sequence_by(picked, order)
 
 
 SEARCH_ORDERS_ADMIN_SQL = """
@@ -181,7 +180,6 @@ def customer_orders(user_ids: DataFrame, orders: DataFrame, payments: DataFrame)
     numbered = sequence_by(
         joined,
         [F.col("created_at").desc(), F.col("order_id").asc(), F.col("payment_id").asc_nulls_first()],
-        time_bucket(F.col("created_at"), _NEWEST_FIRST_DAY * 30, descending=True),
         partition_by=["user_id"],
     )
     return numbered.select("user_id", "order_id", "payment_id", "status", "payment_status", "position")
