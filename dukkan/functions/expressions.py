@@ -141,3 +141,21 @@ def hmac_sha256_hex(message: Column, secret: str) -> Column:
     inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), F.encode(message, "UTF-8")), 256))
     return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
 
+
+
+# Arabic display labels of order statuses, as the admin pages show them.
+ORDER_STATUS_LABELS_AR = {
+    "pending": "انتظار",
+    "paid": "مدفوع",
+    "processing": "معالجة",
+    "completed": "مكتمل",
+    "failed": "فشل",
+    "cancelled": "ملغي",
+    "refunded": "مسترد",
+}
+
+
+def status_label_ar(status: Column) -> Column:
+    """Arabic label of an order status; an unknown status shows as itself."""
+    mapping = F.create_map(*[F.lit(x) for pair in ORDER_STATUS_LABELS_AR.items() for x in pair])
+    return F.coalesce(F.try_element_at(mapping, status), status)

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dukkan.functions.expressions import DEFAULT_AS_OF
+from dukkan.functions.expressions import DEFAULT_AS_OF, status_label_ar
 from dukkan.operators import reports
 
 _PAGE_COLUMNS = {
@@ -52,7 +52,8 @@ def admin_dashboard(orders: DataFrame, keys: DataFrame, users: DataFrame, produc
     )
     recent = _shape(
         reports.recent_orders(orders), "recent_orders",
-        position=F.col("position"), item_id=F.col("id"), label=F.concat_ws(" ", "order_number", "status"),
+        position=F.col("position"), item_id=F.col("id"),
+        label=F.concat_ws(" ", F.col("order_number"), status_label_ar(F.col("status"))),
         amount=F.col("total_sar"),
     )
     return figures.unionByName(low).unionByName(recent)

@@ -290,3 +290,10 @@ def test_balanced_sequence_equals_row_number_when_one_group_and_one_instant_domi
     got = sequence_by(df, order, partition_by=["code"], name="rank")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy(*order)).cast("long"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_status_labels_fall_back_to_the_status(spark):
+    from dukkan.functions.expressions import status_label_ar
+
+    df = spark.createDataFrame([("completed",), ("on_hold",), (None,)], "status string")
+    assert [r.l for r in df.select(status_label_ar(F.col("status")).alias("l")).collect()] == ["مكتمل", "on_hold", None]
