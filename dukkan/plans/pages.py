@@ -16,7 +16,7 @@ from dukkan.operators import reports
 
 _PAGE_COLUMNS = {
     "section": "string", "position": "bigint", "item_id": "bigint", "label": "string",
-    "day": "date", "count": "bigint", "amount": "decimal(18,2)", "vat": "decimal(18,2)", "flag": "boolean",
+    "day": "date", "n": "bigint", "amount": "decimal(18,2)", "vat": "decimal(18,2)", "flag": "boolean",
 }
 
 
@@ -43,12 +43,12 @@ def admin_dashboard(orders: DataFrame, keys: DataFrame, users: DataFrame, produc
             F.struct(F.lit("available_keys").alias("k"), F.col("available_keys").alias("n"), F.lit(None).cast("decimal(18,2)").alias("a")),
             F.struct(F.lit("customers").alias("k"), F.col("customers").alias("n"), F.lit(None).cast("decimal(18,2)").alias("a")),
         )).alias("f")),
-        "figures", label=F.col("f.k"), count=F.col("f.n"), amount=F.col("f.a"),
+        "figures", label=F.col("f.k"), n=F.col("f.n"), amount=F.col("f.a"),
     )
     low = _shape(
         reports.low_stock_dashboard(products, keys), "low_stock",
         position=F.col("position"), item_id=F.col("id"), label=F.col("name_ar"),
-        count=F.col("available_keys"), flag=F.col("low"),
+        n=F.col("available_keys"), flag=F.col("low"),
     )
     recent = _shape(
         reports.recent_orders(orders), "recent_orders",
@@ -66,14 +66,14 @@ def admin_reports_page(orders: DataFrame, items: DataFrame, start: _dt.date | No
         start, end = reports.default_report_range(as_of)
     daily = _shape(
         reports.daily_revenue(orders, start, end, with_vat=False), "daily",
-        day=F.col("date"), count=F.col("orders"), amount=F.col("revenue"),
+        day=F.col("date"), n=F.col("orders"), amount=F.col("revenue"),
     )
     totals = _shape(
         reports.period_totals(orders, start, end), "totals",
-        count=F.col("orders"), amount=F.col("revenue"), vat=F.col("vat"),
+        n=F.col("orders"), amount=F.col("revenue"), vat=F.col("vat"),
     )
     top = _shape(
         reports.top_products_by_revenue(items, orders, start, end), "top_products",
-        position=F.col("position"), label=F.col("product_name"), count=F.col("line_count"), amount=F.col("revenue"),
+        position=F.col("position"), label=F.col("product_name"), n=F.col("line_count"), amount=F.col("revenue"),
     )
     return daily.unionByName(totals).unionByName(top)
