@@ -19,12 +19,16 @@ RECOMMENDED_CONF = {
 OUTPUT_ROOT_CONF = "spark.dukkan.outputRoot"
 
 
+# Settings fixed when a session starts: no web UI server for batch jobs.
+STARTUP_CONF = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "dukkan", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings above."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_conf(spark)
