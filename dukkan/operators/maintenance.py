@@ -327,12 +327,14 @@ SELECT k AS key_name, v AS value, ts AT TIME ZONE 'UTC' AS updated_at FROM ranke
 
 def apply_deletes(users: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame,
                   user_ids: DataFrame, order_ids: DataFrame) -> dict[str, DataFrame]:
-    """Apply the schema's delete rules to requested user and order deletions.
+    """Apply the schema's delete rules to requested user and order deletions, as a change set.
 
     Deleting a user always succeeds and sets user_id to null on that user's
     orders. Deleting an order is refused while a payment references it;
-    otherwise the order and all its lines go. Returns the report and the new
-    users, orders and lines tables.
+    otherwise the order and all its lines go. Returns the report and the
+    change set: deleted user, order and line ids, and the orders whose
+    user_id was nulled (``dukkan.sources.sinks.apply_changes`` folds them
+    into the tables). Nothing is rewritten that the deletes do not touch.
     """
     uids = user_ids.select(F.col("id").alias("uid")).distinct()
     oids = order_ids.select(F.col("id").alias("oid")).distinct()
@@ -345,9 +347,8 @@ def apply_deletes(users: DataFrame, orders: DataFrame, items: DataFrame, payment
         F.lit("shop_users").alias("table_name"), F.col("uid").alias("row_id"), F.lit("deleted").alias("outcome"),
         F.coalesce(F.col("affected"), F.lit(0)).cast("long").alias("affected"),
     )
-    line_counts = items.join(deletable, items["order_id"] == deletable["oid"], "left_semi").groupBy(
-        F.col("order_id").alias("oid")
-    ).agg(F.count(F.lit(1)).alias("affected"))
+    deleted_lines = items.join(deletable, items["order_id"] == deletable["oid"], "left_semi")
+    line_counts = deleted_lines.groupBy(F.col("order_id").alias("oid")).agg(F.count(F.lit(1)).alias("affected"))
     order_report = oids.join(refused.withColumn("is_refused", F.lit(True)), "oid", "left").join(
         line_counts, "oid", "left"
     ).select(
@@ -355,18 +356,16 @@ def apply_deletes(users: DataFrame, orders: DataFrame, items: DataFrame, payment
         F.when(F.col("is_refused"), F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome"),
         F.when(F.col("is_refused"), F.lit(0)).otherwise(F.coalesce(F.col("affected"), F.lit(0))).cast("long").alias("affected"),
     )
-    new_users = users.join(uids, users["id"] == uids["uid"], "left_anti")
-    kept_orders = orders.join(deletable, orders["id"] == deletable["oid"], "left_anti")
-    deleted_users = F.col("uid").isNotNull()
-    new_orders = kept_orders.join(uids, kept_orders["user_id"] == uids["uid"], "left").withColumn(
-        "user_id", F.when(deleted_users, F.lit(None).cast("long")).otherwise(F.col("user_id"))
-    ).drop("uid")
-    new_items = items.join(deletable, items["order_id"] == deletable["oid"], "left_anti")
+    existing_users = users.join(uids, users["id"] == uids["uid"], "left_semi").select("id")
+    orders_changed = nulled.join(deletable, nulled["id"] == deletable["oid"], "left_anti").withColumn(
+        "user_id", F.lit(None).cast("long")
+    )
     return {
         "report": user_report.unionByName(order_report),
-        "shop_users": new_users,
-        "shop_orders": new_orders,
-        "order_items": new_items,
+        "shop_users_deleted": existing_users,
+        "shop_orders_deleted": deletable.select(F.col("oid").alias("id")),
+        "order_items_deleted": deleted_lines.select("id"),
+        "shop_orders_changed": orders_changed,
     }
 
 

@@ -414,16 +414,12 @@ def mark_delivered_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licence_delivery_apply_job(spark: SparkSession, root: str) -> DataFrame:
-    """Apply sent licence mails; the updated orders and lines are written as a snapshot."""
+    """Apply sent licence mails; the changed orders and lines are written as one committed change set."""
     t = Tables(spark, root)
     report, updated_orders, updated_items = fulfilment.apply_deliveries(t.email_logs, t.shop_orders, t.order_items)
     written = sinks.write_snapshot(
         spark,
-        {
-            "delivery_report": report,
-            "shop_orders": payment_batch.overlay(t.shop_orders, updated_orders),
-            "order_items": payment_batch.overlay(t.order_items, updated_items),
-        },
+        {"delivery_report": report, "shop_orders_changed": updated_orders, "order_items_changed": updated_items},
         new_run_dir(spark, "licence_delivery_apply"),
     )
     return written["delivery_report"]
@@ -503,7 +499,7 @@ def settings_map_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_deletes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Delete every inactive user and every cancelled order under the declared rules; write the new snapshot."""
+    """Delete every inactive user and every cancelled order under the declared rules; write the change set."""
     t = Tables(spark, root)
     out = maintenance.apply_deletes(
         t.shop_users, t.shop_orders, t.order_items, t.payments,

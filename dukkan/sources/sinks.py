@@ -91,3 +91,19 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = f"{checkpoint_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def apply_changes(base: DataFrame, changed: DataFrame | None = None, deleted: DataFrame | None = None,
+                  key: str = "id") -> DataFrame:
+    """A table after a change set: rows of ``changed`` replace or add rows by ``key``, keys in ``deleted`` go.
+
+    Jobs write change sets (changed rows and deleted keys) instead of
+    rewriting whole tables; readers fold them in with this function.
+    """
+    cols = base.columns
+    out = base
+    if deleted is not None:
+        out = out.join(deleted.select(key).distinct(), key, "left_anti")
+    if changed is not None:
+        out = out.join(changed.select(key), key, "left_anti").select(*cols).unionByName(changed.select(*cols))
+    return out.select(*cols)

@@ -224,8 +224,10 @@ def test_cascade_rules(spark):
                                     orders.filter("status = 'cancelled'").select("id"))
     assert sorted((r.table_name, r.row_id, r.outcome, r.affected) for r in out["report"].collect()) == [
         ("shop_orders", 10, "deleted", 2), ("shop_orders", 11, "refused", 0), ("shop_users", 1, "deleted", 2)]
-    assert sorted((r.id, r.user_id) for r in out["shop_orders"].collect()) == [(11, None), (12, 2)]
-    assert sorted(r.id for r in out["order_items"].collect()) == [102]
+    new_orders = sinks.apply_changes(orders, out["shop_orders_changed"], out["shop_orders_deleted"])
+    assert sorted((r.id, r.user_id) for r in new_orders.collect()) == [(11, None), (12, 2)]
+    assert sorted(r.id for r in sinks.apply_changes(items, deleted=out["order_items_deleted"]).collect()) == [102]
+    assert sorted(r.id for r in sinks.apply_changes(users, deleted=out["shop_users_deleted"]).collect()) == [2]
 
 
 def test_snapshot_commit_json_nulls_and_strict_scan(spark, workdir, small_dir):
