@@ -299,3 +299,18 @@ def test_status_labels_fall_back_to_the_status(spark):
 
     df = spark.createDataFrame([("completed",), ("on_hold",), (None,)], "status string")
     assert [r.l for r in df.select(status_label_ar(F.col("status")).alias("l")).collect()] == ["مكتمل", "on_hold", None]
+
+
+def test_validation_job_splits_only_tables_with_violations(spark, workdir, small_dir):
+    from dukkan.plans import jobs
+
+    root = f"{workdir}/shop"
+    for name in ("categories", "products", "coupons", "shop_users", "order_items", "license_keys", "payments",
+                 "email_logs"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
+    # One made-up bad row: an unknown status.
+    orders.withColumn("status", F.when(F.col("id") == orders.agg(F.min("id")).first()[0], F.lit("lost"))
+                      .otherwise(F.col("status"))).write.parquet(f"{root}/shop_orders.parquet")
+    found = jobs.table_constraint_validation_job(spark, root).collect()
+    assert [(r.table_name, r.rule, r.column) for r in found] == [("shop_orders", "enum", "status")]
