@@ -518,10 +518,12 @@ def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     seed = seeds.seed_rows(spark, admin_email="admin@example.com")
     bases = checkout_batch.max_ids({name: t.read(name) for name in ("categories", "coupons", "shop_users")})
     plan = seeds.plan_seed_load(stored, seed, bases)
+    sizes = {"categories": len(seeds.SEED_CATEGORIES), "settings": len(seeds.SEED_SETTINGS),
+             "coupons": len(seeds.SEED_COUPONS), "shop_users": 1}
     report = None
     for table, rows in plan.items():
         part = rows.agg(F.count(F.lit(1)).alias("inserted")).select(
-            F.lit(table).alias("table_name"), F.lit(seed[table].count()).cast("long").alias("seeds"),
+            F.lit(table).alias("table_name"), F.lit(sizes[table]).cast("long").alias("seeds"),
             F.col("inserted").cast("long"),
         )
         report = part if report is None else report.unionByName(part)
