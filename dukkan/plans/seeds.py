@@ -74,3 +74,28 @@ def plan_seed_load(stored: dict[str, DataFrame], seeds: dict[str, DataFrame], id
     )
     return out
 
+
+
+def _values(rows: list[str]) -> str:
+    return ", ".join("(" + "'" + r.replace("'", "''") + "')" for r in rows)
+
+
+# Expected result of the seed job over the stored tables (DuckDB): seeds offered and inserted per table.
+SEED_INSERT_IF_ABSENT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'POST' AND path = '/api/settings'),
+c AS (SELECT body->>'$.key' AS k FROM r WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+stored_settings AS (SELECT DISTINCT k FROM c WHERE k IS NOT NULL AND k <> '')
+SELECT 'categories' AS table_name, {len(SEED_CATEGORIES)}::BIGINT AS seeds,
+       (SELECT COUNT(*) FROM (VALUES {_values([c[0] for c in SEED_CATEGORIES])}) v(slug)
+        WHERE slug NOT IN (SELECT slug FROM categories WHERE slug IS NOT NULL))::BIGINT AS inserted
+UNION ALL
+SELECT 'settings', {len(SEED_SETTINGS)},
+       (SELECT COUNT(*) FROM (VALUES {_values([s[0] for s in SEED_SETTINGS])}) v(k)
+        WHERE k NOT IN (SELECT k FROM stored_settings))
+UNION ALL
+SELECT 'coupons', {len(SEED_COUPONS)},
+       (SELECT COUNT(*) FROM (VALUES {_values([c[0] for c in SEED_COUPONS])}) v(code)
+        WHERE code NOT IN (SELECT code FROM coupons WHERE code IS NOT NULL))
+UNION ALL
+SELECT 'shop_users', 1, CASE WHEN EXISTS (SELECT 1 FROM shop_users WHERE role = 'admin') THEN 0 ELSE 1 END
+"""
