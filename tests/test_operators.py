@@ -314,3 +314,45 @@ def test_validation_job_splits_only_tables_with_violations(spark, workdir, small
                       .otherwise(F.col("status"))).write.parquet(f"{root}/shop_orders.parquet")
     found = jobs.table_constraint_validation_job(spark, root).collect()
     assert [(r.table_name, r.rule, r.column) for r in found] == [("shop_orders", "enum", "status")]
+
+
+def test_quote_boundaries_minimum_met_and_expiry_exclusive(spark):
+    from dukkan.operators import checkout
+
+    at = dt.datetime(2026, 7, 1)
+    coupons = table(spark, "coupons", [
+        {"id": 1, "code": "MIN", "discount_type": "fixed", "discount_value": Decimal("5.00"), "max_uses": 9,
+         "used_count": 0, "min_order_sar": Decimal("100.00"), "is_active": True},
+        {"id": 2, "code": "EXP", "discount_type": "fixed", "discount_value": Decimal("5.00"), "max_uses": 9,
+         "used_count": 0, "min_order_sar": Decimal("0.00"), "is_active": True, "expires_at": at},
+        {"id": 3, "code": "FULL", "discount_type": "fixed", "discount_value": Decimal("5.00"), "max_uses": 3,
+         "used_count": 3, "min_order_sar": Decimal("0.00"), "is_active": True},
+    ])
+    quotes = spark.createDataFrame(
+        [(1, at, True, "MIN", Decimal("100")), (2, at, True, "EXP", Decimal("1")), (3, at, True, "FULL", Decimal("1"))],
+        "request_id long, ts timestamp, parsed boolean, code string, order_total decimal(24,6)",
+    )
+    got = {r.request_id: r.valid for r in checkout.quote_coupons(quotes, coupons).collect()}
+    assert got == {1: True, 2: False, 3: False}
+
+
+def test_order_summary_repeats_line_count_per_payment(spark):
+    orders = table(spark, "shop_orders", [{"id": 1, "order_number": "a", "status": "paid"},
+                                          {"id": 2, "order_number": "b", "status": "pending"}])
+    payments = table(spark, "payments", [{"id": 10, "order_id": 1, "status": "failed", "amount_sar": Decimal("1")},
+                                         {"id": 11, "order_id": 1, "status": "paid", "amount_sar": Decimal("1")}])
+    items = table(spark, "order_items", [{"id": i, "order_id": 1} for i in (100, 101, 102)])
+    got = sorted((r.order_id, r.payment_id, r.item_count) for r in reports.order_summary(orders, payments, items).collect())
+    assert got == [(1, 10, 3), (1, 11, 3), (2, None, 0)]
+
+
+def test_paid_only_customer_counts_as_revenue_but_not_spend(spark):
+    users = table(spark, "shop_users", [{"id": 1, "name": "u", "email": "u@example.test", "role": "customer",
+                                         "created_at": dt.datetime(2026, 1, 1)}])
+    orders = table(spark, "shop_orders", [{"id": 5, "order_number": "a", "user_id": 1, "status": "paid",
+                                           "total_sar": Decimal("50.00"), "vat_amount_sar": Decimal("6.52"),
+                                           "created_at": dt.datetime(2026, 6, 20)}])
+    spend = reports.customer_spend(users, orders).collect()[0]
+    assert (spend.order_count, spend.total_spent) == (0, Decimal("0.00"))
+    start, end = reports.default_report_range()
+    assert reports.period_totals(orders, start, end).collect()[0].revenue == Decimal("50.00")
