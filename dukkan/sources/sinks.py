@@ -31,6 +31,26 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
+# Tables written in month partitions of their creation time, so time-range reports prune files.
+MONTH_PARTITIONED = {"shop_orders": "created_at", "payments": "created_at", "api_requests": "ts"}
+
+
+def write_shop_table(df: DataFrame, root: str, name: str, mode: str = "append") -> str:
+    """Append rows to (or, with ``mode='errorifexists'``, start) a shop table folder ``root/name``.
+
+    Orders, payments and the request log are partitioned by ``month``
+    (yyyy-MM of their time column); filters on that column prune whole
+    folders. Returns the table path.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    time_col = MONTH_PARTITIONED.get(name)
+    if time_col is None:
+        write_table(df, path, mode)
+    else:
+        write_table(df.withColumn("month", F.date_format(time_col, "yyyy-MM")), path, mode, ["month"])
+    return path
+
+
 def write_snapshot(
     spark: SparkSession,
     tables: dict[str, DataFrame],
