@@ -686,3 +686,22 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, column: str, parent_
     )
     orphans = child.filter(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_pk"), "left_anti")
     return present, orphans.withColumn("reason", F.lit(f"unknown_{column}"))
+
+
+def validate_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Check a load against the table's NOT NULL and enumeration rules.
+
+    Returns ``(accepted, rejected)``; rejected rows carry ``reasons``, a list
+    such as ``["not_null:email", "enum:role"]``. A null passes an enumeration
+    check.
+    """
+    checks = []
+    for col in NOT_NULL.get(table, []):
+        if col in df.columns:
+            checks.append(F.when(F.col(col).isNull(), F.lit(f"not_null:{col}")))
+    for col, allowed in ENUMS.get(table, {}).items():
+        if col in df.columns:
+            checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed), F.lit(f"enum:{col}")))
+    reasons = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+    judged = df.withColumn("reasons", reasons)
+    return judged.filter(F.size("reasons") == 0).drop("reasons"), judged.filter(F.size("reasons") > 0)

@@ -370,3 +370,32 @@ def test_orders_are_written_in_month_partitions(spark, workdir, small_dir):
     june = back.filter(F.col("month") == "2026-06")
     in_june = F.date_format("created_at", "yyyy-MM") == "2026-06"
     assert june.count() == orders.filter(in_june).count() + extra.filter(in_june).count()
+
+
+def test_validate_rows_lists_every_reason(spark):
+    from dukkan.operators.maintenance import validate_rows
+
+    users = table(spark, "shop_users", [
+        {"id": 1, "name": "a", "email": "a@example.test", "role": "customer"},
+        {"id": 2, "name": None, "email": "b@example.test", "role": "owner"},
+        {"id": 3, "name": "c", "email": "c@example.test", "role": None},
+    ])
+    ok, bad = validate_rows(users, "shop_users")
+    assert sorted(r.id for r in ok.collect()) == [1, 3]
+    assert [(r.id, sorted(r.reasons)) for r in bad.collect()] == [(2, ["enum:role", "not_null:name"])]
+
+
+def test_json_cart_file_and_key_file_readers(spark, workdir):
+    from dukkan.operators.maintenance import read_key_file
+    from dukkan.sources.carts import read_carts_file
+
+    # Made-up request bodies and key lines; the second body is deliberately broken.
+    with open(f"{workdir}/carts.json", "w") as f:
+        f.write('{"items": [{"productId": 7, "quantity": 2}], "customerName": "x", "customerEmail": "x@example.test"}\n')
+        f.write('{"items": [\n')
+    rows = read_carts_file(spark, f"{workdir}/carts.json").collect()
+    assert rows[0].items[0].productId == "7" and rows[0]._corrupt_record is None
+    assert rows[1]._corrupt_record == '{"items": ['
+    with open(f"{workdir}/keys.txt", "w") as f:
+        f.write("  AAAAA-11111\r\nshort\n\t\nBBBBB-22222\n")
+    assert [r.key_value for r in read_key_file(spark, f"{workdir}/keys.txt").collect()] == ["AAAAA-11111", "BBBBB-22222"]
