@@ -258,9 +258,15 @@ def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resend_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines a resend would mail; orders with no sold key are written as rejected resends."""
     t = Tables(spark, root)
-    cands, _ = orders.resend_candidates(t.shop_orders, t.order_items, t.license_keys)
-    return cands
+    cands, rejected = orders.resend_candidates(t.shop_orders, t.order_items, t.license_keys)
+    written = sinks.write_snapshot(
+        spark,
+        {"resend_candidates": cands, "rejected_resends": rejected.withColumn("reason", F.lit("no_sold_key"))},
+        new_run_dir(spark, "resend_candidates"),
+    )
+    return written["resend_candidates"]
 
 
 # ---------------------------------------------------------------- checkout
