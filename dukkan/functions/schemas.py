@@ -81,6 +81,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("path", _S), ("query", _S), ("status_code", _I), ("body", _S), ("user_agent", _S),
     ),
     "settings": _struct(("key_name", _S), ("value", _S), ("updated_at", _TS)),
+    # Gateway answers to payment requests: the provider's payment id per order.
+    "gateway_responses": _struct(("order_id", _L), ("provider_payment_id", _S), ("received_at", _TS)),
 }
 
 # Columns each stored table promises to fill.

@@ -334,9 +334,24 @@ def create_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def initiate_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment requests for pending orders without a payment; initiated rows for orders the gateway answered.
+
+    Gateway answers are read from a ``gateway_responses`` table in the same
+    folder when it exists; the requests and new payment rows are committed together.
+    """
     t = Tables(spark, root)
-    requests, _ = checkout.initiate_payments(t.shop_orders, t.payments)
-    return requests
+    try:
+        # Resolving a missing path fails here, when the scan is defined.
+        answers = read_table(spark, root, "gateway_responses").select("order_id", "provider_payment_id")
+    except Exception:
+        answers = None
+    requests, rows = checkout.initiate_payments(
+        t.shop_orders, t.payments, answers, checkout_batch.max_id(t.payments) if answers is not None else 0
+    )
+    written = sinks.write_snapshot(
+        spark, {"payment_requests": requests, "payments_added": rows}, new_run_dir(spark, "initiate_payments")
+    )
+    return written["payment_requests"]
 
 
 def confirmation_outbox_job(spark: SparkSession, root: str) -> DataFrame:
