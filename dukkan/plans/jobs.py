@@ -26,7 +26,7 @@ from dukkan.sources.events import (
     verify_event_signatures,
 )
 from dukkan.sources.requests import route
-from dukkan.sources.tables import Tables, read_table
+from dukkan.sources.tables import Tables, read_table, stream_location
 from dukkan.streaming import payments as payment_stream
 from dukkan.streaming import rate_limits
 
@@ -597,8 +597,10 @@ def typed_table_scan_job(spark: SparkSession, root: str) -> DataFrame:
 def rate_limit_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the request log through the windowed counter until it is consumed, then read the final report."""
     work = new_run_dir(spark, "rate_limit_report")
+    source, pattern = stream_location(spark, root, "api_requests")
+    # A stored log's part files are not in time order, so all of them form the first micro-batch.
     query = rate_limits.start_rate_limit_stream(
-        spark, root, f"{work}/updates", f"{work}/checkpoint", file_pattern="api_requests.parquet"
+        spark, source, f"{work}/updates", f"{work}/checkpoint", file_pattern=pattern, files_per_batch=None
     )
     query.awaitTermination()
     return rate_limits.read_rate_limit_report(spark, f"{work}/updates")
@@ -607,7 +609,9 @@ def rate_limit_report_job(spark: SparkSession, root: str) -> DataFrame:
 def payment_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the gateway log through payment processing until it is consumed, then read the applied payments."""
     work = new_run_dir(spark, "payment_events_stream")
-    query = payment_stream.start_payment_stream(spark, root, root, work, file_pattern="payment_events.parquet")
+    source, pattern = stream_location(spark, root, "payment_events")
+    # A stored log's part files are not in arrival order, so all of them form the first micro-batch.
+    query = payment_stream.start_payment_stream(spark, source, root, work, file_pattern=pattern, files_per_batch=None)
     query.awaitTermination()
     return payment_stream.read_stream_report(spark, work)
 

@@ -85,3 +85,18 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
         "v_license_inventory"
     )
     return names + ["v_order_summary", "v_license_inventory"]
+
+
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern from which a file stream reads one table.
+
+    A table stored as a folder of part files streams from that folder; a
+    table stored as a single Parquet file streams from its parent folder,
+    limited to that file name.
+    """
+    path = table_path(root, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+    if single:
+        return root.rstrip("/"), f"{name}.parquet"
+    return path, "*.parquet"

@@ -171,19 +171,22 @@ def start_payment_stream(
     secret: str | None = WEBHOOK_SECRET,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
+    files_per_batch: int | None = 1,
 ):
     """Start the stream over event files in ``source_dir``; state and outputs live under ``work_dir``.
 
-    Calling again with the same ``work_dir`` resumes after the last committed batch.
+    Files must land in arrival order (each file's events arrive after the
+    previous file's); each micro-batch takes ``files_per_batch`` files, or
+    every available file when None (for a stored table whose part files are
+    not in arrival order). Calling again with the same ``work_dir`` resumes
+    after the last committed batch.
     """
     base = Tables(spark, tables_root)
     batches_dir = f"{work_dir}/batches"
-    stream = (
-        spark.readStream.schema(SCHEMAS["payment_events"])
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(SCHEMAS["payment_events"]).option("pathGlobFilter", file_pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, base, batches_dir, batch, batch_id, secret, compact_every)

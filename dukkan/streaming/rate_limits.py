@@ -68,14 +68,18 @@ def start_rate_limit_stream(
     file_pattern: str = "*.parquet",
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
+    files_per_batch: int | None = 1,
 ):
-    """Start the streaming report; each micro-batch writes its updated windows to ``out_dir/batch=<id>``."""
-    stream = (
-        spark.readStream.schema(SCHEMAS["api_requests"])
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    """Start the streaming report; each micro-batch writes its updated windows to ``out_dir/batch=<id>``.
+
+    Log files should land in time order so the watermark only passes rows
+    already counted; ``files_per_batch=None`` takes every available file in
+    one micro-batch (for a stored log whose part files are not in time order).
+    """
+    reader = spark.readStream.schema(SCHEMAS["api_requests"]).option("pathGlobFilter", file_pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
     counts = windowed_counts(stream, lateness=lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
