@@ -24,3 +24,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked[key] else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when a scan arrives in fewer partitions.
+
+    A table stored as one large file with one row group is read by one task;
+    CPU-heavy steps (JSON parsing, signature hashing) then run on one core.
+    Inputs that already have enough partitions are returned unchanged, so on
+    a cluster reading many files this adds nothing.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
