@@ -280,7 +280,7 @@ def validate_carts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     validated = sinks.materialize(checkout.validate_carts(parse_carts(t.carts), t.products), "validated_carts")
     outcomes = validated.select("cart_id", "accepted", "reason")
-    rejected = validated.filter(~F.col("accepted")).join(t.carts.select("cart_id", "body"), "cart_id", "inner")
+    rejected = validated.filter(~F.col("accepted"))
     written = sinks.write_snapshot(
         spark,
         {"cart_outcomes": outcomes, "rejected_carts": rejected.select("cart_id", "received_at", "body", "reason")},
