@@ -8,6 +8,7 @@ closest to the free space. Spark tokenizes and packs each partition on its own.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ PIECE_SCHEMA = (
 GROUP_TOKENS = 4_000_000
 # Words whose ids a worker remembers.
 CACHE_WORDS = 400_000
+_LIST = 500  # words encoded in one call
+_TEXTS = 256  # texts encoded in one go
+_LATIN_END = "\u0250"
 
 _ASCII_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _encoders: dict[int, "WordEncoder"] = {}
@@ -44,25 +48,53 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Lower-case Latin letters pass normalisation unchanged and are one piece each, so
+        # lists of such words need only be split at spaces.
+        plain = json.loads(definition) | {"normalizer": None}
+        steps = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": steps}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        suffix = plain["model"].get("end_of_word_suffix")
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        for i in range(0, len(words), _LIST):
+            part = words[i : i + _LIST]
+            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def _learn_plain(self, words: list[str]) -> None:
+        for i in range(0, len(words), _LIST):
+            part = words[i : i + _LIST]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.word_ends[ids]) + 1)).tolist()
+            if len(ends) != len(part):
+                self._learn(part)
+                continue
+            raw = ids.tobytes()
+            self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHE_WORDS:
             self.known = {}
+        known = self.known
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        parts = {}
-        for word in new:
+        parts, plain, other = {}, set(), set()
+        for word in set(chain.from_iterable(split)).difference(known):
             stem = word.rstrip(_ASCII_MARKS)
-            if stem != word and stem.isalpha():
-                parts[word] = (stem, word[len(stem) :])
-        simple = new.difference(parts).union(chain.from_iterable(parts.values())).difference(self.known)
-        self._learn(sorted(simple))
-        known = self.known
+            lower = stem.lower()
+            if lower.isalpha() and max(lower) < _LATIN_END:
+                marks = word[len(stem) :]
+                parts[word] = (lower, marks)
+                plain.add(lower)
+                other.add(marks)
+            else:
+                other.add(word)
+        self._learn_plain(list(plain.difference(known)))
+        self._learn(list(other.difference(known)))
         for word, (stem, marks) in parts.items():
             known[word] = known[stem] + known[marks]
         return [b"".join(map(known.__getitem__, words)) for words in split]
@@ -171,7 +203,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             rows.clear()
             return batch
 
-        for batch in batches:
+        slices = (batch.slice(i, _TEXTS) for batch in batches for i in range(0, batch.num_rows, _TEXTS))
+        for batch in slices:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
                 ids += end
                 tokens = len(ids) // 4
@@ -185,11 +218,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                     for sequence in pack_pieces(rest, window):
                         place(sequence)
                     rest, held = [], 0
-                if len(rows) >= 4096:
+                if len(rows) >= 2048:
                     yield flush()
         for sequence in pack_pieces(rest, window):
             place(sequence)
-            if len(rows) >= 4096:
+            if len(rows) >= 2048:
                 yield flush()
         if rows:
             yield flush()
