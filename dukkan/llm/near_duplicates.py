@@ -8,7 +8,7 @@ documents. Documents that agree in a whole band are candidates, and their shingl
 sets decide.
 
 Within a band's bucket not all pairs are compared. First one member meets all others.
-Where that leaves several groups in a bucket, members of its smallest groups meet all
+Where that leaves several groups in a bucket, members outside its largest group meet all
 others, round by round, until a round finds no new link.
 """
 
@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all bands with probability (1 - 0.8^4)^20 = 0.00003.
 BANDS, BAND_ROWS = 20, 4
 
-LEADERS = 4  # members of a bucket that meet all others, in every round but the first
+LEADERS = 3  # members of a bucket that meet all others, in every round but the first
 _TEXTS = 128  # texts whose signatures are made together
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -183,15 +183,18 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 def _pairs(placed: DataFrame, step: int) -> DataFrame:
     """Pairs to compare in this round: (a, b) of a bucket, of different groups and not too different in size."""
+    # Buckets draw their leaders apart, so a document that is in many of them meets many others.
+    draw = F.xxhash64("node", "bucket", F.lit(step)).alias("turn")
     if step == 1:
-        turn, part = F.struct(F.col("node").alias("turn"), "node", "root", "size"), F.lit(0)
+        turn = F.struct(draw, "node", "root", "size")
     else:
         groups = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        split = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-        placed = materialize(placed.join(groups.join(split, "bucket"), ["bucket", "root"]), "split")
-        turn = F.struct("n", F.xxhash64("node", F.lit(step)).alias("turn"), "node", "root", "size")
-        part = F.pmod(F.xxhash64("node"), F.lit(LEADERS))
-    leaders = placed.groupBy("bucket", part.alias("part")).agg(F.min(turn).alias("leader")).drop("part")
+        split = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
+        split = split.where("groups > 1").select("bucket", F.col("most.root").alias("largest"))
+        placed = materialize(placed.join(split, "bucket"), "split")
+        turn = F.struct(F.col("root") == F.col("largest"), draw, "node", "root", "size")
+    part = F.pmod(F.xxhash64("node"), F.lit(1 if step == 1 else LEADERS)).alias("part")
+    leaders = placed.groupBy("bucket", part).agg(F.min(turn).alias("leader")).drop("part")
     larger, smaller = F.greatest("size", "leader.size"), F.least("size", "leader.size")
     return (
         placed.join(leaders, "bucket")

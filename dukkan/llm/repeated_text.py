@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from dukkan.llm.rolling import StretchHash, mix
-from dukkan.sources.sinks import materialize
+from dukkan.sources.sinks import materialize, release
 
 LENGTH = 200  # bytes of a string that must not occur twice
 TRIGGER = 16  # bytes under a rolling hash
@@ -165,9 +165,11 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
         .select("phrase", F.lit(None).cast("array<long>").alias("offsets"))
         .unionByName(parts.join(dictionary.where("times > 1").select("phrase"), "phrase", "left_anti"))
     )
+    repeats = materialize(status, "repeats")
+    release(dictionary, wanted, groups)
     return (
         parsed.select("text_hash", "phrase").distinct()
-        .join(materialize(status, "repeats"), "phrase")
+        .join(repeats, "phrase")
         .groupBy("text_hash")
         .agg(
             F.collect_list(F.when(F.col("offsets").isNull(), F.col("phrase"))).alias("whole"),
