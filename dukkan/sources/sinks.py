@@ -14,6 +14,7 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,9 @@ def write_snapshot(
     retried stream batch rewrite its own batch-named folder.
     """
     mode = "overwrite" if replace else "errorifexists"
+    if replace and is_committed(spark, snapshot_dir):
+        # Readers must not take the folder while it is rewritten.
+        spark.range(0).selectExpr("'' AS committed_at", "'' AS tables").write.mode("overwrite").json(f"{snapshot_dir}/{COMMIT_MARKER}")
 
     def write(item):
         name, df = item
@@ -82,9 +86,10 @@ def write_snapshot(
 def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:
     """Whether a snapshot folder carries its commit marker."""
     try:
-        spark.read.json(f"{snapshot_dir}/{COMMIT_MARKER}").take(1)
-        return True
-    except Exception:
+        return bool(spark.read.schema("committed_at string").json(f"{snapshot_dir}/{COMMIT_MARKER}").take(1))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -110,7 +115,23 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    _MADE[id(out)] = path
+    return out
+
+
+# Folders that materialize made in this process, by the DataFrame that reads them.
+_MADE: dict[int, str] = {}
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the stored rows of results of ``materialize`` that nothing reads any more."""
+    for frame in frames:
+        path = _MADE.pop(id(frame), None)
+        if path:
+            spark = frame.sparkSession
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def apply_changes(base: DataFrame, changed: DataFrame | None = None, deleted: DataFrame | None = None,
