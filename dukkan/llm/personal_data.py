@@ -72,7 +72,7 @@ def _mentions(text: Column, known: Column) -> Column:
         return F.struct(
             m["start"].alias("start"),
             m["end"].alias("end"),
-            F.regexp_replace(m["value"], r"[\p{Punct}]+$", "").alias("value"),
+            F.coalesce(F.get(inside, F.lit(0))["value"], F.regexp_replace(m["value"], r"[\p{Punct}]+$", "")).alias("value"),
             F.get(inside, F.lit(0))["kind"].alias("kind"),
             F.slice(words, F.greatest(F.lit(1), F.size(words) - 1), F.lit(2)).alias("context"),
         )
