@@ -61,8 +61,8 @@ def money(col: Column) -> Column:
 
 
 def round_money(col: Column) -> Column:
-    """Round half away from zero to cents, as decimal(18,2)."""
-    return F.round(col, 2).cast(MONEY)
+    """Round half away from zero to cents, as decimal(18,2); null where that is too small."""
+    return F.round(col, 2).try_cast(MONEY)
 
 
 def sum_money(col: Column) -> Column:
@@ -71,8 +71,8 @@ def sum_money(col: Column) -> Column:
 
 
 def percent_of(amount: Column, percent: Column) -> Column:
-    """amount x percent / 100, exact (scale 6 for two-place inputs)."""
-    return (amount.cast(MONEY) * percent.cast(MONEY) * F.lit(Decimal("0.01"))).cast("decimal(28,6)")
+    """amount x percent / 100 from the amount as given, to six places; null where the amount is too large."""
+    return (amount.try_cast("decimal(24,6)") * percent.try_cast("decimal(10,2)") * F.lit(Decimal("0.01"))).try_cast("decimal(28,6)")
 
 
 def vat_on(net: Column, rate: Column) -> Column:
@@ -108,7 +108,14 @@ def json_keys(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    return json_keys(body).isNotNull()
+    """Whether a text is one JSON object and nothing else.
+
+    The key reader stops after the first object and takes single quotes, so the text
+    must also be one element of an array and parse without single quotes.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(json_keys(body).isNotNull() & alone & strict, F.lit(False))
 
 
 def has_key(body: Column, key: str) -> Column:

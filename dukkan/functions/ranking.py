@@ -114,14 +114,14 @@ def paginate(df: DataFrame, order_by: Sequence[Column], limit: int, page: int, n
     return numbered.filter(F.col(name) > F.lit(skip))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """The first row of each key by ascending ``order_by`` (nulls first).
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_cols: Sequence[str], nulls_last: bool = False) -> DataFrame:
+    """The first row of each key by ascending ``order_by`` (nulls first, or last if asked).
 
     Written as an aggregate (``min_by`` over a struct) so Spark combines rows
     map-side before the shuffle; a key with millions of rows costs one small
     partial result per task instead of one large sort.
     """
-    order = F.struct(*[F.col(c) for c in order_by])
+    order = F.struct(*[x for c in order_by for x in ([F.col(c).isNull(), F.col(c)] if nulls_last else [F.col(c)])])
     payload = F.struct(*[F.col(c) for c in value_cols])
     agg = df.groupBy(*keys).agg(F.min_by(payload, order).alias("_first"))
     return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in value_cols])

@@ -10,6 +10,8 @@ a key repeated millions of times never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +155,7 @@ def create_products(products: DataFrame, categories: DataFrame, rows: DataFrame,
     present = (
         F.col("parsed") & non_empty(F.col("sku")) & non_empty(F.col("name_ar"))
         & _truthy_number_text(F.col("category_id")) & _truthy_number_text(F.col("price_sar"))
+        & F.col("price_sar").try_cast(MONEY).isNotNull()
     )
     cats = categories.select(F.col("id").alias("cat_id"))
     r = rows.withColumn("category", whole_number(F.col("category_id")))
@@ -233,11 +236,18 @@ def _typed(field: str, text: Column) -> Column:
     return text
 
 
+def _unreadable(changes: Column) -> Column:
+    """Whether a price is no amount or a flag neither true nor false."""
+    typed = sorted(_MONEY_FIELDS | _BOOL_FIELDS)
+    bad = [F.coalesce(changes[f].isNotNull() & (changes[f] != "") & _typed(f, changes[f]).isNull(), F.lit(False)) for f in typed]
+    return reduce(Column.__or__, bad)
+
+
 def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply partial updates; absent fields keep, explicit nulls clear, the last accepted change per field wins.
 
     A patch is rejected when its body does not parse, it names no patchable
-    field, or it sets name_ar or price_sar to null. Returns ``(outcomes,
+    field, it sets name_ar or price_sar to null, or a price or flag can't be read. Returns ``(outcomes,
     changed_products)``: changed products carry all columns after the patch
     and updated_at of their last accepted request. Unknown ids change nothing.
     """
@@ -252,6 +262,7 @@ def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame,
         F.when(~F.col("parsed") | F.col("changes").isNull(), F.lit("bad_json"))
         .when(~F.coalesce(has_any, F.lit(False)), F.lit("no_fields"))
         .when(nulls_required, F.lit("required_null"))
+        .when(_unreadable(F.col("changes")), F.lit("bad_value"))
     )
     judged = patches.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     outcomes = judged.select("request_id", "product_id", "accepted", "reason")

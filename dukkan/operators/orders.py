@@ -235,7 +235,7 @@ LEFT JOIN license_keys k ON k.id = i.license_key_id
 
 def first_payment_per_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order with its earliest payment attempt (ties by lowest id), or nulls."""
-    first = first_per_key(payments, ["order_id"], ["created_at", "id"], ["id", "status", "amount_sar"])
+    first = first_per_key(payments, ["order_id"], ["created_at", "id"], ["id", "status", "amount_sar"], nulls_last=True)
     first = first.select(
         F.col("order_id").alias("p_order_id"), F.col("id").alias("payment_id"),
         F.col("status").alias("payment_status"), "amount_sar",
@@ -247,7 +247,7 @@ def first_payment_per_order(orders: DataFrame, payments: DataFrame) -> DataFrame
 FIRST_PAYMENT_PER_ORDER_SQL = """
 WITH f AS (
   SELECT order_id, id, status, amount_sar,
-         row_number() OVER (PARTITION BY order_id ORDER BY created_at ASC NULLS FIRST, id) AS rn
+         row_number() OVER (PARTITION BY order_id ORDER BY created_at ASC NULLS LAST, id) AS rn
   FROM payments
 )
 SELECT o.id AS order_id, f.id AS payment_id, f.status AS payment_status, f.amount_sar

@@ -8,6 +8,7 @@ them as arguments.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,7 +344,9 @@ def initiate_payments_job(spark: SparkSession, root: str) -> DataFrame:
     try:
         # Resolving a missing path fails here, when the scan is defined.
         answers = read_table(spark, root, "gateway_responses").select("order_id", "provider_payment_id")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         answers = None
     requests, rows = checkout.initiate_payments(
         t.shop_orders, t.payments, answers, checkout_batch.max_id(t.payments) if answers is not None else 0

@@ -16,12 +16,9 @@ from dukkan.operators.maintenance import insert_if_absent
 
 # Default catalogue categories: slug, Arabic name, English name, icon, display order.
 SEED_CATEGORIES = [
-    ("os", "أنظمة التشغيل", "Operating Systems", "🖥", 1),
-    ("office", "أوفيس ومايكروسوفت", "Microsoft Office", "📄", 2),
-    ("creative", "تصميم وإبداع", "Creative & Design", "🎨", 3),
-    ("security", "الأمان والحماية", "Security & Antivirus", "🛡", 4),
-    ("dev", "أدوات المطورين", "Developer Tools", "⚙️", 5),
-    ("edu", "تعليم وتدريب", "Education", "📚", 6),
+    ("desktop-licences", "تراخيص سطح المكتب", "Desktop licences", "💻", 10),
+    ("documents", "برامج المستندات", "Document software", "📝", 20),
+    ("backup", "النسخ الاحتياطي", "Backup and recovery", "💾", 30),
 ]
 
 # Default settings (key, value) that carry no shop identity.
@@ -33,9 +30,9 @@ SEED_SETTINGS = [
 ]
 
 # Default coupon: code, type, value, maximum uses.
-SEED_COUPONS = [("WELCOME15", "percent", Decimal("15.00"), 500)]
+SEED_COUPONS = [("FIRSTKEY5", "percent", Decimal("5.00"), 100)]
 
-ADMIN_NAME = "المدير"
+ADMIN_NAME = "Shop administrator"
 
 
 def _rows(spark: SparkSession, table: str, cols: list[str], rows: list[tuple]) -> DataFrame:

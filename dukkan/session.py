@@ -45,20 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Read from the session: the context's checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting, else a folder under the session's
-    warehouse directory (the cluster's shared table location).
+    ``spark.checkpoint.dir`` setting. Without one there is no folder that all
+    executors are known to share, which is an error.
     """
     value = spark.sparkContext.getCheckpointDir()
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "no shared folder configured: set spark.checkpoint.dir (or "
-                f"{OUTPUT_ROOT_CONF}) to a location every executor can reach"
-            )
-        value = warehouse.rstrip("/") + "/_dukkan_checkpoints"
+        raise RuntimeError("no shared folder configured: set spark.checkpoint.dir to a location every executor can reach")
     return value.rstrip("/")
 
 

@@ -17,6 +17,7 @@ after the last committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def _committed(spark: SparkSession, batches_dir: str, kind: str, before: int) ->
         markers = spark.read.json(f"{batches_dir}/{kind}=*/{sinks.COMMIT_MARKER}").select(
             F.input_file_name().alias("f")
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     ids = markers.select(F.regexp_extract("f", kind + r"=(\d+)/", 1).cast("int").alias("b")).distinct()
     return sorted(r.b for r in ids.filter(F.col("b") < before).collect())

@@ -4,12 +4,12 @@ Requests are counted per client per clock-aligned 15-minute window; a
 client is flagged when it passes 300 requests under /api or 30 under
 /api/payments in one window (payment calls count toward both).
 
-The aggregation runs in update mode with a watermark on ``ts``: each
-micro-batch writes the windows it changed into a folder named by its batch
-id, and the final count of a window is its row from the latest batch. The
-watermark bounds the state kept between batches; it is set well beyond how
-late the log is written (rows arrive up to two hours late), so no row within
-that bound is dropped and every late row counts in its own window.
+The aggregation runs in update mode: each micro-batch writes the windows it
+changed into a folder named by its batch id, and the final count of a window is
+its row from the latest batch. By default no row is ever too late: every request
+counts in its own window, and the state holds one entry per request. Where the
+log has a known bound on lateness, pass it as ``lateness`` to bound the state;
+rows later than that are then left out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from dukkan.functions.schemas import SCHEMAS
 API_LIMIT = 300
 PAYMENT_LIMIT = 30
 WINDOW = "15 minutes"
-DEFAULT_LATENESS = "1 day"
+DEFAULT_LATENESS = None
 
 
 def windowed_counts(requests: DataFrame, window: str = WINDOW, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
@@ -66,7 +66,7 @@ def start_rate_limit_stream(
     out_dir: str,
     checkpoint: str,
     file_pattern: str = "*.parquet",
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = DEFAULT_LATENESS,
     available_now: bool = True,
     files_per_batch: int | None = 1,
 ):

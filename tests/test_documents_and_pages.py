@@ -88,7 +88,7 @@ def test_exported_documents_keep_null_fields_and_round_trip(spark, workdir):
 
 def test_seed_load_is_idempotent_and_stored_rows_win(spark):
     stored = {
-        "categories": table(spark, "categories", [{"id": 1, "slug": "office", "name_ar": "stored name"}]),
+        "categories": table(spark, "categories", [{"id": 1, "slug": "documents", "name_ar": "stored name"}]),
         "settings": spark.createDataFrame([("vat_rate", "16", None)], "key_name string, value string, updated_at timestamp"),
         "coupons": table(spark, "coupons", []),
         "shop_users": table(spark, "shop_users", [{"id": 9, "name": "boss", "email": "boss@example.test", "role": "admin"}]),
@@ -96,7 +96,7 @@ def test_seed_load_is_idempotent_and_stored_rows_win(spark):
     seed = seeds.seed_rows(spark, admin_email="admin@example.test")
     plan = seeds.plan_seed_load(stored, seed, {"categories": 1, "coupons": 0, "shop_users": 9})
     slugs = sorted(r.slug for r in plan["categories"].collect())
-    assert "office" not in slugs and len(slugs) == len(seeds.SEED_CATEGORIES) - 1
+    assert "documents" not in slugs and len(slugs) == len(seeds.SEED_CATEGORIES) - 1
     assert min(r.id for r in plan["categories"].collect()) == 2
     assert "vat_rate" not in {r.key_name for r in plan["settings"].collect()}
     assert plan["shop_users"].count() == 0
