@@ -8,8 +8,10 @@ documents. Documents that agree in a whole band are candidates, and their shingl
 sets decide.
 
 Within a band's bucket not all pairs are compared. First one member meets all others.
-Where that leaves several groups in a bucket, members outside its largest group meet all
-others, round by round, until a round finds no new link.
+Where that leaves several groups in a bucket, some members of its largest group meet all
+that are outside it, and some members outside meet all others. This goes on with newly
+drawn members until a round finds no new link, so the work grows with the buckets'
+members and not with their pairs.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 
 from dukkan.llm.rolling import StretchHash, mix
 from dukkan.llm.text import WORD
-from dukkan.sources.sinks import materialize
+from dukkan.sources.sinks import materialize, release
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the threshold misses all bands with probability (1 - 0.8^4)^20 = 0.00003.
 BANDS, BAND_ROWS = 20, 4
 
-LEADERS = 3  # members of a bucket that meet all others, in every round but the first
+# Members of a bucket that meet the others in every round but the first: of its largest group, and outside.
+LEADERS_INSIDE, LEADERS_OUTSIDE = 8, 3
 _TEXTS = 128  # texts whose signatures are made together
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -135,7 +138,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = tie(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         stars = tie(larger)
         smaller = stars.select(F.col("v").alias("u"), F.col("least").alias("v")).unionByName(stars.select("u", F.col("least").alias("v")))
-        links = materialize(smaller.where("u <> v").distinct(), "links")
+        tied = materialize(smaller.where("u <> v").distinct(), "links")
+        release(links)
+        links = tied
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
@@ -146,7 +151,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     similarity = F.pandas_udf(jaccard, "double")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_right"))
-    return pairs.join(left, "a").join(right, "b").where(similarity("_left", "_right") >= SIMILARITY).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similarity("_left", "_right") >= SIMILARITY).select(*pairs.columns)
 
 
 def _has_words(text):
@@ -167,40 +172,50 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     sets = texts.join(wanted, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
     sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
 
-    links, roots = _verified(_pairs(members.withColumn("root", F.col("node")), 1), sets), None
-    step = 1
+    found = materialize(_verified(_pairs(members.withColumn("root", F.col("node")), 1), sets), "similar")
+    roots, step = connected_components(found), 1
     while True:
-        found = materialize(links, "similar")
-        if found.isEmpty():
-            return roots if roots is not None else found.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        if roots is not None:
-            found = found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = connected_components(found)
         step += 1
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        links = _verified(_pairs(placed, step), sets)
+        found = materialize(_verified(_pairs(placed, step), sets), "similar")
+        if found.isEmpty():
+            release(members, wanted, sets)
+            return roots
+        # Groups join as wholes: only the new links between their roots need another search for components.
+        merged = connected_components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        merged = merged.select(F.col("node").alias("old"), F.col("root").alias("new"))
+        moved = roots.join(merged, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+        roots = materialize(moved.unionByName(merged.select(F.col("old").alias("node"), F.col("new").alias("root"))), "roots")
 
 
 def _pairs(placed: DataFrame, step: int) -> DataFrame:
-    """Pairs to compare in this round: (a, b) of a bucket, of different groups and not too different in size."""
+    """Pairs to compare in this round: (a, b) of a bucket, of different groups and not too different in size.
+
+    ``root_a`` and ``root_b`` are the groups' roots.
+    """
     # Buckets draw their leaders apart, so a document that is in many of them meets many others.
-    draw = F.xxhash64("node", "bucket", F.lit(step)).alias("turn")
+    turn = F.struct(F.xxhash64("node", "bucket", F.lit(step)).alias("turn"), "node", "root", "size")
     if step == 1:
-        turn = F.struct(draw, "node", "root", "size")
+        leaders = placed.groupBy("bucket").agg(F.min(turn).alias("leader"))
     else:
         groups = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
         split = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
         split = split.where("groups > 1").select("bucket", F.col("most.root").alias("largest"))
         placed = materialize(placed.join(split, "bucket"), "split")
-        turn = F.struct(F.col("root") == F.col("largest"), draw, "node", "root", "size")
-    part = F.pmod(F.xxhash64("node"), F.lit(1 if step == 1 else LEADERS)).alias("part")
-    leaders = placed.groupBy("bucket", part).agg(F.min(turn).alias("leader")).drop("part")
+        inside = F.col("root") == F.col("largest")
+        part = F.pmod(F.xxhash64("node"), F.when(inside, LEADERS_INSIDE).otherwise(LEADERS_OUTSIDE))
+        leaders = placed.groupBy("bucket", inside.alias("inside"), part.alias("part")).agg(F.min(turn).alias("leader")).drop("inside", "part")
     larger, smaller = F.greatest("size", "leader.size"), F.least("size", "leader.size")
+    one, other = F.struct("node", "root"), F.struct("leader.node", "leader.root")
     return (
         placed.join(leaders, "bucket")
         .where((F.col("root") != F.col("leader.root")) & (smaller >= SIMILARITY * larger))
-        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+        .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
         .distinct()
+        .select(
+            F.col("one.node").alias("a"), F.col("other.node").alias("b"),
+            F.col("one.root").alias("root_a"), F.col("other.root").alias("root_b"),
+        )
     )
 
 
