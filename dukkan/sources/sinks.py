@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -116,18 +117,18 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = f"{checkpoint_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     out = spark.read.parquet(path)
-    _MADE[id(out)] = path
+    _MADE[out] = path
     return out
 
 
 # Folders that materialize made in this process, by the DataFrame that reads them.
-_MADE: dict[int, str] = {}
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def release(*frames: DataFrame) -> None:
     """Delete the stored rows of results of ``materialize`` that nothing reads any more."""
     for frame in frames:
-        path = _MADE.pop(id(frame), None)
+        path = _MADE.pop(frame, None)
         if path:
             spark = frame.sparkSession
             target = spark._jvm.org.apache.hadoop.fs.Path(path)
