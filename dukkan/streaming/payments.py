@@ -9,7 +9,8 @@ The state is the stored tables overlaid with the changes of every earlier
 committed batch, read from the latest compaction plus the batches after it.
 A payment applied (or set aside) in an earlier batch is not applied again,
 so a replayed or late event changes nothing, and no event is dropped for
-being late. A retried batch rebuilds the state from the batches
+being late. Signatures are checked first, so forged events are quarantined
+whatever payment they name. An order moves with its first applied payment. A retried batch rebuilds the state from the batches
 before it only and overwrites its own folder, so a retry is harmless. The
 stream checkpoint records which batches are done, so a restart resumes
 after the last committed batch.
@@ -17,12 +18,14 @@ after the last committed batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.functions.schemas import SCHEMAS
-from dukkan.plans.payment_batch import WEBHOOK_SECRET, run_payment_batch
+from dukkan.plans.payment_batch import WEBHOOK_SECRET, Handled, run_payment_batch
 from dukkan.sources import sinks
 from dukkan.sources.tables import Tables
 
@@ -31,8 +34,12 @@ _DELTAS = {
     "shop_orders": ("orders_updated",),
     "order_items": ("items_linked",),
     "license_keys": ("keys_sold",),
+    "email_logs": ("licence_mails",),
 }
 
+# Keys that compactions keep besides changed rows, with their types.
+_HANDLED = {"seen_payments": "string", "seen_quarantined": "bigint"}
+
 
 def _committed(spark: SparkSession, batches_dir: str, kind: str, before: int) -> list[int]:
     """Ids of committed ``kind`` folders (``batch`` or ``compact``) below ``before``."""
@@ -103,21 +110,34 @@ class StreamState:
         self._cache[name] = base
         return base
 
-    def seen_payments(self) -> DataFrame | None:
-        """Payment ids whose first valid event was handled (applied or set aside) in an earlier batch."""
-        frames = []
+    def _handled_keys(self, name: str, key: str, outputs: dict[str, str]) -> DataFrame:
+        """Keys in the named compaction and in the given columns of the outputs of the batches after it."""
+        frames = [self.spark.createDataFrame([], f"{key} {_HANDLED[name]}")]
         if self.compact is not None:
-            frames.append(self.spark.read.parquet(f"{self.compact}/seen_payments"))
+            frames.append(self.spark.read.parquet(f"{self.compact}/{name}"))
         if self.dirs:
-            frames.append(self.spark.read.parquet(*[f"{d}/report" for d in self.dirs]).select(
-                F.col("provider_payment_id").alias("payment_id")))
-            frames.append(self.spark.read.parquet(*[f"{d}/set_aside_events" for d in self.dirs]).select("payment_id"))
-        if not frames:
+            for output, column in outputs.items():
+                rows = self.spark.read.parquet(*[f"{d}/{output}" for d in self.dirs])
+                frames.append(rows.select(F.col(column).alias(key)))
+        return reduce(DataFrame.unionByName, frames)
+
+    def seen_payments(self) -> DataFrame:
+        """Payment ids whose first valid event was handled (applied or set aside) in an earlier batch."""
+        return self._handled_keys(
+            "seen_payments", "payment_id", {"report": "provider_payment_id", "set_aside_events": "payment_id"}
+        )
+
+    def seen_quarantined(self) -> DataFrame:
+        """Ids of events that an earlier batch has quarantined."""
+        return self._handled_keys("seen_quarantined", "event_id", {"quarantined_events": "event_id"})
+
+    def handled(self) -> Handled | None:
+        """What earlier batches have settled; None for the first batch."""
+        moved = self.changes("shop_orders")
+        if moved is None:
             return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        orders = moved.select(F.col("id").alias("order_id"))
+        return Handled(self.seen_payments(), orders, self.seen_quarantined(), self.base.read("shop_orders"))
 
     def max_id(self, name: str) -> int:
         value = self.read(name).agg(F.max("id")).first()[0]
@@ -134,10 +154,9 @@ def compact_changes(spark: SparkSession, base: Tables, batches_dir: str, through
     state = StreamState(spark, base, batches_dir, through + 1)
     outputs = {name: state.changes(name) for name in _DELTAS}
     outputs = {k: v for k, v in outputs.items() if v is not None}
-    seen = state.seen_payments()
-    if seen is not None:
-        outputs["seen_payments"] = seen.distinct()
     if outputs:
+        outputs["seen_payments"] = state.seen_payments().distinct()
+        outputs["seen_quarantined"] = state.seen_quarantined().distinct()
         sinks.write_snapshot(spark, outputs, f"{batches_dir}/compact={through}", replace=True)
 
 
@@ -152,14 +171,8 @@ def process_batch(spark: SparkSession, base: Tables, batches_dir: str, events: D
     compaction folder, which later batches read instead of all earlier batches.
     """
     state = StreamState(spark, base, batches_dir, batch_id)
-    seen = state.seen_payments()
-    if seen is not None:
-        ids = F.get_json_object(F.col("body"), "$.data.id")
-        events = events.withColumn(
-            "_pid", F.when(F.col("channel") == F.lit("webhook"), ids).otherwise(F.get_json_object(F.col("body"), "$.id"))
-        ).join(seen.withColumnRenamed("payment_id", "_pid"), "_pid", "left_anti").drop("_pid")
     bases = {"payments": state.max_id("payments"), "email_logs": state.max_id("email_logs")}
-    outputs = run_payment_batch(state, events, secret, bases)
+    outputs = run_payment_batch(state, events, secret, bases, state.handled())
     sinks.write_snapshot(spark, outputs, f"{batches_dir}/batch={batch_id}", replace=True)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_changes(spark, base, batches_dir, batch_id)

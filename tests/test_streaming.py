@@ -63,6 +63,13 @@ def _event_rows():
             rows.append({"event_id": eid, "received_at": T0 + dt.timedelta(minutes=rng.randint(0, 600)),
                          "channel": "webhook", "body": body, "signature": sig})
     rows.append(dict(rows[3]))  # an exact copy of a row
+    # Made up for the test: second payments of orders 1 to 6 on the next day, and a forged event for a handled payment.
+    for o in range(1, 7):
+        eid += 1
+        body = json.dumps({"id": f"second{o}", "status": "paid", "amount": 1000, "metadata": {"order_id": str(o)}})
+        rows.append({"event_id": eid, "received_at": T0 + dt.timedelta(days=1, minutes=o), "channel": "callback", "body": body})
+    forged = dict(rows[0], event_id=eid + 1, received_at=T0 + dt.timedelta(days=2), signature="f" * 64)
+    rows += [forged, dict(forged)]
     rows.sort(key=lambda r: (r["received_at"], r["event_id"]))
     return rows
 
@@ -100,6 +107,14 @@ def test_payment_stream_with_restart_equals_batch(spark, workdir):
     batch = run_payment_batch(t, table(spark, "payment_events", rows), SECRET, {"payments": 40, "email_logs": 1})
     assert as_bag(streamed.select(*batch["report"].columns).collect()) == as_bag(batch["report"].collect())
     assert streamed.count() > 0
+    # All batches together have written the rows that one run over the whole log writes, ids included.
+    for name in ("payments_updated", "payments_added", "orders_updated", "keys_sold", "items_linked", "licence_mails",
+                 "quarantined_events", "set_aside_events"):
+        written = spark.read.parquet(*[f"{work}/batches/batch={i}/{name}" for i in range(3)])
+        assert as_bag(written.select(*batch[name].columns).collect()) == as_bag(batch[name].collect()), name
+    # An order is pending before its second payment too, and that payment takes no keys.
+    second = streamed.filter("provider_payment_id = 'second1'").first()
+    assert (second.previous_order_status, second.keys_allocated, second.lines_unallocated) == ("pending", 0, 0)
 
     assert os.path.isdir(f"{work}/batches/compact=1")
     # A third start finds nothing new and changes nothing.
