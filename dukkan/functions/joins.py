@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a lookup table is joined by shuffle instead of broadcast.
+# Bounds above which a lookup table is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
-
-# Outcome of the size check per (plan, bound), so one job checks each lookup table once.
-_checked: dict[tuple[int, int], bool] = {}
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+    """Mark ``df`` for broadcast when its rows and their text are few enough, else leave it to a shuffle join.
 
     Used for the catalogue-sized tables (products, categories, coupons) that a
     hot product or coupon would otherwise skew in a sort-merge join. The check
-    reads at most ``max_rows + 1`` rows of the already-pruned projection, and
-    its outcome is remembered for the same plan within the session.
+    reads at most ``max_rows + 1`` rows of the already-pruned projection. It is
+    made anew for every join, since a table may grow between two jobs.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    width = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns])))
+    rows, size = df.select(width.alias("width")).limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum("width")).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= BROADCAST_BYTES else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -402,32 +402,39 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> Dat
 
 # ---------------------------------------------------------------- validation
 
-def validate_table(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Every constraint violation of one stored table as (table_name, row_id, rule, column)."""
-    found = []
-    for col in NOT_NULL.get(name, []):
-        found.append(df.filter(F.col(col).isNull()).select(F.col("id").alias("row_id"), F.lit("not_null").alias("rule"), F.lit(col).alias("column")))
-    for col, allowed in ENUMS.get(name, {}).items():
-        found.append(df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)).select(
-            F.col("id").alias("row_id"), F.lit("enum").alias("rule"), F.lit(col).alias("column")))
+def judge_table(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Add ``reasons`` to every row of a stored table: the declared rules it breaks, as ``rule:column``.
+
+    Of rows that share an id one keeps it, and of other unique values the row with the
+    smallest id; the rest are repeats. Null and enumeration rules cost no extra scan,
+    a unique column costs one aggregate and a foreign key one join.
+    """
+    columns = df.columns
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(name, [])]
+    checks += [F.when(~F.col(c).isin(*allowed), F.lit(f"enum:{c}")) for c, allowed in ENUMS.get(name, {}).items()]
+    df = df.withColumn("_row", F.monotonically_increasing_id())
+    judged = df
     for col in UNIQUE.get(name, []):
-        keyed = df.filter(F.col(col).isNotNull()).select(F.col("id"), F.col(col).alias("_k"))
-        if col == "id":
-            extra = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("_k").alias("row_id"))
-        else:
-            firsts = keyed.groupBy("_k").agg(F.min("id").alias("_first"))
-            extra = keyed.join(firsts, "_k").filter(F.col("id") > F.col("_first")).select(F.col("id").alias("row_id"))
-        found.append(extra.select("row_id", F.lit("unique").alias("rule"), F.lit(col).alias("column")))
+        holder = F.col("_row") if col == "id" else F.col("id")
+        repeated = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(f"_key_{col}")).agg(
+            F.min(holder).alias(f"_first_{col}"), F.count(F.lit(1)).alias("_n")
+        ).where("_n > 1").drop("_n")
+        judged = judged.join(repeated, F.col(col) == F.col(f"_key_{col}"), "left")
+        checks.append(F.when(holder > F.col(f"_first_{col}"), F.lit(f"unique:{col}")))
     for child, col, parent in FOREIGN_KEYS:
-        if child != name or parent not in parents:
-            continue
-        p = parents[parent].select(F.col("id").alias("_pid")).distinct()
-        orphans = df.filter(F.col(col).isNotNull()).join(p, F.col(col) == F.col("_pid"), "left_anti")
-        found.append(orphans.select(F.col("id").alias("row_id"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column")))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select(F.lit(name).alias("table_name"), "row_id", "rule", "column").distinct()
+        if child == name and parent in parents:
+            ids = parents[parent].select(F.col("id").alias(f"_parent_{col}")).distinct()
+            judged = judged.join(ids, F.col(col) == F.col(f"_parent_{col}"), "left")
+            checks.append(F.when(F.col(col).isNotNull() & F.col(f"_parent_{col}").isNull(), F.lit(f"foreign_key:{col}")))
+    return judged.select(*columns, F.array_compact(F.array(*checks)).alias("reasons"))
+
+
+def violations(name: str, judged: DataFrame) -> DataFrame:
+    """Every violation of a judged table once, as (table_name, row_id, rule, column)."""
+    parts = F.split("reason", ":")
+    return judged.select(F.col("id").alias("row_id"), F.explode("reasons").alias("reason")).distinct().select(
+        F.lit(name).alias("table_name"), "row_id", parts[0].alias("rule"), parts[1].alias("column")
+    )
 
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB, stored tables)

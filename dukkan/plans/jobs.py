@@ -8,6 +8,8 @@ them as arguments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -560,34 +562,17 @@ def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
 def table_constraint_validation_job(spark: SparkSession, root: str) -> DataFrame:
     """List every constraint violation of the stored tables; write accepted and rejected rows separately.
 
-    Only tables with violations are split into accepted and rejected copies; a
-    clean table is recorded in ``table_status`` as accepted as stored, so it is
-    never copied.
+    Each table is written once, under ``tables/<name>/accepted=true`` and
+    ``accepted=false``, with the reasons of rejected rows.
     """
     t = Tables(spark, root)
     tables = {name: t.read(name) for name in SHOP_TABLES}
-    violations = None
-    for name, df in tables.items():
-        found = maintenance.validate_table(name, df, tables)
-        violations = found if violations is None else violations.unionByName(found)
-    violations = sinks.materialize(violations, "violations")
-    # At most one row per table: which tables need a split.
-    dirty = {r.table_name for r in violations.select("table_name").distinct().collect()}
-    outputs = {"violations": violations}
-    status = []
-    for name, df in tables.items():
-        if name not in dirty:
-            status.append((name, "stored", 0))
-            continue
-        bad = violations.filter(F.col("table_name") == name).groupBy(F.col("row_id").alias("id")).agg(
-            F.collect_set(F.concat_ws(":", "rule", "column")).alias("reasons")
-        )
-        outputs[f"{name}_rejected"] = df.join(bad, "id", "inner")
-        outputs[f"{name}_accepted"] = df.join(bad, "id", "left_anti")
-        status.append((name, "split", 1))
-    outputs["table_status"] = spark.createDataFrame(status, "table_name string, accepted_rows string, has_violations int")
-    written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "table_constraint_validation"))
-    return written["violations"]
+    judged = {name: maintenance.judge_table(name, df, tables) for name, df in tables.items()}
+    judged = {name: df.withColumn("accepted", F.size("reasons") == 0) for name, df in judged.items()}
+    run_dir = new_run_dir(spark, "table_constraint_validation")
+    written = sinks.write_snapshot(spark, judged, f"{run_dir}/tables", partition_by=["accepted"])
+    found = [maintenance.violations(name, df.where(~F.col("accepted"))) for name, df in written.items()]
+    return sinks.write_snapshot(spark, {"violations": reduce(DataFrame.unionByName, found)}, run_dir)["violations"]
 
 
 def typed_table_scan_job(spark: SparkSession, root: str) -> DataFrame:

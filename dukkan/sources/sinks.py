@@ -58,6 +58,7 @@ def write_snapshot(
     tables: dict[str, DataFrame],
     snapshot_dir: str,
     replace: bool = False,
+    partition_by: list[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write each table under ``snapshot_dir/<name>`` and then the commit marker.
 
@@ -72,7 +73,7 @@ def write_snapshot(
 
     def write(item):
         name, df = item
-        df.write.mode(mode).parquet(f"{snapshot_dir}/{name}")
+        write_table(df, f"{snapshot_dir}/{name}", mode, partition_by)
 
     with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
         list(pool.map(write, tables.items()))
@@ -81,7 +82,7 @@ def write_snapshot(
         F.lit(",".join(sorted(tables))).alias("tables"),
     )
     marker.coalesce(1).write.mode(mode).json(f"{snapshot_dir}/{COMMIT_MARKER}")
-    return {name: spark.read.parquet(f"{snapshot_dir}/{name}") for name in tables}
+    return {name: spark.read.schema(df.schema).parquet(f"{snapshot_dir}/{name}") for name, df in tables.items()}
 
 
 def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:

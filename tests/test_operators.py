@@ -203,7 +203,7 @@ def test_validation_flags_null_enum_unique_and_orphans(spark):
          "total_sar": Decimal("1"), "status": "paid"},
     ])
     users = table(spark, "shop_users", [])
-    got = maintenance.validate_table("shop_orders", orders, {"shop_users": users})
+    got = maintenance.violations("shop_orders", maintenance.judge_table("shop_orders", orders, {"shop_users": users}))
     assert sorted((r.row_id, r.rule, r.column) for r in got.collect()) == [
         (2, "enum", "status"), (2, "foreign_key", "user_id"), (2, "unique", "order_number"),
         (3, "not_null", "customer_email")]

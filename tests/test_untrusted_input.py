@@ -12,9 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import is_json_object, percent_of, round_money
+from dukkan.functions.joins import broadcast_if_small
 from dukkan.functions.ranking import first_per_key
+from dukkan.operators import maintenance
 from dukkan.sources import sinks
 from dukkan.sources.events import parse_payment_events
+from tests.conftest import table
 
 BODIES = {
     '{"a":1}': True,
@@ -73,3 +76,26 @@ def test_released_steps_are_deleted(spark):
     sinks.release(step)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(folder)
+
+
+def test_repeated_and_missing_ids_split_row_by_row(spark):
+    users = table(spark, "shop_users", [
+        {"id": 1, "name": "A", "email": "a@example.test", "role": "customer"},
+        {"id": 1, "name": "A", "email": "a@example.test", "role": "customer"},
+        {"id": None, "name": "B", "email": "b@example.test", "role": "customer"},
+        {"id": 2, "name": "C", "email": "a@example.test", "role": "pirate"},
+    ])
+    judged = maintenance.judge_table("shop_users", users, {"shop_users": users})
+    assert judged.count() == 4
+    assert sorted((r.id or 0, sorted(r.reasons)) for r in judged.collect()) == [
+        (0, ["not_null:id"]), (1, []), (1, ["unique:id"]), (2, ["enum:role", "unique:email"]),
+    ]
+
+
+def test_broadcast_check_follows_a_growing_table(spark, workdir):
+    path = f"{workdir}/lookup"
+    spark.range(5).write.parquet(path)
+    hinted = lambda: "ResolvedHint" in broadcast_if_small(spark.read.parquet(path), 10)._jdf.queryExecution().analyzed().toString()
+    assert hinted()
+    spark.range(20).write.mode("append").parquet(path)
+    assert not hinted()
