@@ -7,11 +7,10 @@ signatures agree in a register with the probability Jaccard similarity of the
 documents. Documents that agree in a whole band are candidates, and their shingle
 sets decide.
 
-Within a band's bucket not all pairs are compared. First one member meets all others.
-Where that leaves several groups in a bucket, some members of its largest group meet all
-that are outside it, and some members outside meet all others. This goes on with newly
-drawn members until a round finds no new link, so the work grows with the buckets'
-members and not with their pairs.
+Within a band's bucket one member meets all others first, which joins most groups. In
+buckets that still hold several groups all members are compared with all others. This is
+done in blocks, as products of matrices that say who has which shingle, so no pair is left
+out and no pair needs a row of its own.
 """
 
 from __future__ import annotations
@@ -33,8 +32,9 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all bands with probability (1 - 0.8^4)^20 = 0.00003.
 BANDS, BAND_ROWS = 20, 4
 
-# Members of a bucket that meet the others in every round but the first: of its largest group, and outside.
-LEADERS_INSIDE, LEADERS_OUTSIDE = 8, 3
+# A block of a bucket has about so many members and shingles at most; two blocks are compared at a time.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 2_000_000
+_COLUMNS = 1024  # shingles that are multiplied at a time
 _TEXTS = 128  # texts whose signatures are made together
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -172,53 +172,100 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     sets = texts.join(wanted, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
     sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
 
-    found = materialize(_verified(_pairs(members.withColumn("root", F.col("node")), 1), sets), "similar")
-    roots, step = connected_components(found), 1
-    while True:
-        step += 1
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        found = materialize(_verified(_pairs(placed, step), sets), "similar")
-        if found.isEmpty():
-            release(members, wanted, sets)
-            return roots
-        # Groups join as wholes: only the new links between their roots need another search for components.
-        merged = connected_components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        merged = merged.select(F.col("node").alias("old"), F.col("root").alias("new"))
-        moved = roots.join(merged, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
-        roots = materialize(moved.unionByName(merged.select(F.col("old").alias("node"), F.col("new").alias("root"))), "roots")
-
-
-def _pairs(placed: DataFrame, step: int) -> DataFrame:
-    """Pairs to compare in this round: (a, b) of a bucket, of different groups and not too different in size.
-
-    ``root_a`` and ``root_b`` are the groups' roots.
-    """
+    found = materialize(_verified(_leader_pairs(members), sets), "similar")
+    roots = connected_components(found)
+    found = materialize(_links_of_split_buckets(members, roots, sets), "similar")
+    release(members, wanted, sets)
+    if found.isEmpty():
+        return roots
+    # Groups join as wholes: only the new links between their roots need another search for components.
+    merged = connected_components(found).select(F.col("node").alias("old"), F.col("root").alias("new"))
+    moved = roots.join(merged, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+    return materialize(moved.unionByName(merged.select(F.col("old").alias("node"), F.col("new").alias("root"))), "roots")
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one member of each bucket with all others that are not too different in size."""
     # Buckets draw their leaders apart, so a document that is in many of them meets many others.
-    turn = F.struct(F.xxhash64("node", "bucket", F.lit(step)).alias("turn"), "node", "root", "size")
-    if step == 1:
-        leaders = placed.groupBy("bucket").agg(F.min(turn).alias("leader"))
-    else:
-        groups = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        split = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
-        split = split.where("groups > 1").select("bucket", F.col("most.root").alias("largest"))
-        placed = materialize(placed.join(split, "bucket"), "split")
-        inside = F.col("root") == F.col("largest")
-        part = F.pmod(F.xxhash64("node"), F.when(inside, LEADERS_INSIDE).otherwise(LEADERS_OUTSIDE))
-        leaders = placed.groupBy("bucket", inside.alias("inside"), part.alias("part")).agg(F.min(turn).alias("leader")).drop("inside", "part")
+    turn = F.struct(F.xxhash64("node", "bucket").alias("turn"), "node", "size")
+    leaders = members.groupBy("bucket").agg(F.min(turn).alias("leader"))
     larger, smaller = F.greatest("size", "leader.size"), F.least("size", "leader.size")
-    one, other = F.struct("node", "root"), F.struct("leader.node", "leader.root")
     return (
-        placed.join(leaders, "bucket")
-        .where((F.col("root") != F.col("leader.root")) & (smaller >= SIMILARITY * larger))
-        .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+        members.join(leaders, "bucket")
+        .where((F.col("node") != F.col("leader.node")) & (smaller >= SIMILARITY * larger))
+        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
         .distinct()
-        .select(
-            F.col("one.node").alias("a"), F.col("other.node").alias("b"),
-            F.col("one.root").alias("root_a"), F.col("other.root").alias("root_b"),
+    )
+
+
+def _links_of_split_buckets(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of groups that have similar members in a common bucket."""
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = (
+        placed.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("who"),
+            F.min("root").alias("least"), F.max("root").alias("most"),
         )
+        # Of two members one was the leader, so they have met.
+        .where("n > 2 AND least < most")
+        # Buckets of different bands with the same members need one comparison.
+        .groupBy("n", "shingles", "who")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    )
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
+    meetings = F.transform(others, lambda i: F.struct(F.least(i, own).alias("one"), F.greatest(i, own).alias("other")))
+    return (
+        placed.join(split, "bucket")
+        .join(sets, "node")
+        .select("bucket", F.explode(meetings).alias("blocks"), "root", "shingles")
+        .groupBy("bucket", "blocks")
+        .applyInArrow(_similar_groups, "a long, b long")
+        .distinct()
     )
 
 
+def _similar_groups(members: pa.Table) -> pa.Table:
+    """Compare all members with all others; link the first root of each connected set to its other roots."""
+    roots = members["root"].to_numpy()
+    sets = [np.frombuffer(s, np.uint32) for s in members["shingles"].to_pylist()]
+    similar = (similarities(sets) >= SIMILARITY) | (roots[:, None] == roots)
+    links, left = [], np.ones(len(roots), bool)
+    while left.any():
+        first = int(left.argmax())
+        reached = np.arange(len(roots)) == first
+        new = reached
+        while new.any():
+            left &= ~new
+            new = similar[new].any(0) & left
+            reached = reached | new
+        links += [(roots[first], r) for r in np.unique(roots[reached]) if r != roots[first]]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarities of all sets with all others."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+    order = np.argsort(elements, kind="stable")
+    elements, owner = elements[order], owner[order]
+    # An element that only one set has is in no common part.
+    same = elements[1:] == elements[:-1]
+    held = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    elements, owner = elements[held], owner[held]
+    column = np.cumsum(np.concatenate([[0], elements[1:] != elements[:-1]])) if len(elements) else np.zeros(0, int)
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        i, j = np.searchsorted(column, [start, start + _COLUMNS])
+        has = np.zeros((n, _COLUMNS), np.float32)
+        has[owner[i:j], column[i:j] - start] = 1
+        common += has @ has.T
+    return common / np.maximum(1.0, sizes[:, None] + sizes - common.astype(float))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Add ``group_id`` to each document: the smallest doc_id of its group of near duplicates.
 
