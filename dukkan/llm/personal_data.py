@@ -23,8 +23,9 @@ CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-# A word with a digit: what a context may introduce.
-MENTION = rf"(?<![^{WHITE}])[^{WHITE}0-9]*+[0-9][^{WHITE}]*+"
+# What a context may introduce: a run of whole digit groups with single spaces between them, or a word with a digit.
+_GROUP = rf"[+(]*+[0-9]++(?:[()./-]++[0-9]++)*+\)?+(?=\p{{Punct}}*+(?:[{WHITE}]|\z))"
+MENTION = rf"(?<![^{WHITE}])(?:{_GROUP}(?:\x20{_GROUP})*+|[^{WHITE}0-9]*+[0-9][^{WHITE}]*+)"
 
 ROUNDS = 3
 LEAST_SEEDS = 3.0  # confidence that a pattern must gather from different known values
@@ -64,7 +65,7 @@ def known_identifiers(text: Column) -> Column:
 
 
 def _mentions(text: Column, known: Column) -> Column:
-    """Words with digits, each with the kind of the known identifier that starts in it, if any."""
+    """Numbers and words with digits, each with the kind of the known identifier that starts in it, if any."""
 
     def describe(m):
         inside = F.filter(known, lambda k: (k["start"] < m["end"]) & (k["end"] > m["start"]))
