@@ -1,8 +1,8 @@
 """Find secrets and tell live credentials from copied examples by who owns them.
 
 Assigned passwords and tokens, access keys and long hex strings are candidates, and
-so are other long mixed strings. A value that many sources hold is an example that
-everyone copies; one that stays with a single source or two looks live.
+so are other long mixed strings. A value that many sources hold, or many different texts of
+one source, is an example that everyone copies; one that stays in few places looks live.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 MIXED = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 MOST_OWNERS = 2  # a live credential belongs to so many sources at most
+MOST_TEXTS = 10  # and is in so many different texts of each at most
 
 
 def secret_candidates(text: Column) -> Column:
@@ -48,8 +49,8 @@ def _secret(found: Column) -> Column:
 def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """Add ``secrets``, an array of findings with the number of owners and places of each value, and ``live``.
 
-    Owners are the values of column ``owner``; a place is a different text, so copies
-    of a document count once. ``value`` findings are left out where they overlap a
+    Owners are the values of column ``owner``; a place is a different text. A text that
+    several owners have counts once, for the first of them. ``value`` findings are left out where they overlap a
     base finding or are not live. Null texts count as empty. Equal texts of one owner
     have equal findings, so repeated rows and ids need no care. Other columns stay;
     a column named ``secrets`` is replaced.
@@ -62,11 +63,12 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         .distinct(),
         "secrets",
     )
-    # One row per value, owner and text first, so that a value held everywhere is counted in parts.
+    # One row per value and text first, so that a value held everywhere is counted in parts.
     spread = (
-        candidates.groupBy("value_hash", "owner", "text_hash").agg(F.lit(1).alias("one"))
+        candidates.groupBy("value_hash", "text_hash").agg(F.min("owner").alias("owner"))
         .groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("places"))
-        .groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("places").alias("places"))
+        .groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("places").alias("places"), F.max("places").alias("most"))
+        .withColumn("live", (F.col("owners") <= MOST_OWNERS) & (F.col("most") <= MOST_TEXTS))
     )
     columns = ["start", "rank", "kind", "end", "value"]
     judged = (
@@ -75,7 +77,7 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         .groupBy("text_hash")
         .agg(
             F.sort_array(
-                F.collect_list(F.struct(*[F.col("f")[c].alias(c) for c in columns], "owners", "places", (F.col("owners") <= MOST_OWNERS).alias("live")))
+                F.collect_list(F.struct(*[F.col("f")[c].alias(c) for c in columns], "owners", "places", "live"))
             ).alias("secrets")
         )
     )
