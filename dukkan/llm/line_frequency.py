@@ -64,12 +64,17 @@ def rule_metrics(docs: DataFrame) -> DataFrame:
     )
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line's letters; case, digits, marks and spacing don't matter. Lines without letters count as they stand."""
+    return F.xxhash64(F.when(F.regexp_like(line, F.lit(r"\p{L}")), F.regexp_replace(F.lower(line), r"[^\p{L}]+", " ")).otherwise(line))
+
+
 def _normal_lines(text: Column) -> Column:
-    """Hash and word count of each line that has letters; case, digits, marks and spacing don't matter."""
+    """Hash and word count of each line that has words."""
     return F.filter(
         F.transform(
             F.split(text, "\n", -1),
-            lambda line: F.struct(F.xxhash64(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " ")).alias("hash"), word_count(line).alias("words")),
+            lambda line: F.struct(_line_hash(line).alias("hash"), word_count(line).alias("words")),
         ),
         lambda x: x["words"] > 0,
     )
