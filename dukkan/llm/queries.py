@@ -57,7 +57,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality rules of every document and whether it survives the removal of its source's frequent lines."""
-    return judge_lines(_table(spark, sf_dir, "documents").select("doc_id", "text", "source")).drop("text", "source")
+    return judge_lines(_table(spark, sf_dir, "documents").select("doc_id", "text", "source")).drop("text", "source", "clean_text")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
