@@ -29,8 +29,11 @@ from dukkan.sources.sinks import materialize, release
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair at the threshold misses all bands with probability (1 - 0.8^4)^20 = 0.00003.
+# A pair at the threshold misses all bands with probability (1 - 0.8^4)^20 = 0.00003 if no shingle is repeated.
+# Repeats add up to REPEAT_WEIGHT to a shingle's weight of 1. That divides the similarity of signatures by 1.05
+# at most, so with any repeats the probability stays below (1 - (0.8 / 1.05)^4)^20 = 0.0003.
 BANDS, BAND_ROWS = 20, 4
+REPEAT_WEIGHT = 0.05
 
 # A block of a bucket has about so many members and shingles at most; two blocks are compared at a time.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 2_000_000
@@ -77,11 +80,11 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n:
 def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each text the number of its shingles and one key per band.
 
-    Repeated shingles weigh more, by the logarithm of their number.
+    Repeated shingles weigh slightly more, because similarity is decided by plain sets.
     """
     sets = [np.unique(shingles(t), return_counts=True) for t in texts]
     sizes = np.array([len(e) for e, _ in sets])
-    weights = 1 + np.log(np.concatenate([c for _, c in sets]))
+    weights = 1 + REPEAT_WEIGHT * (1 - 1 / np.concatenate([c for _, c in sets]))
     rows = signatures(np.concatenate([e for e, _ in sets]), weights, np.repeat(np.arange(len(sets)), sizes), len(sets))
     keys = (rows.reshape(-1, BANDS, BAND_ROWS) * _ODD[:BAND_ROWS]).sum(2, dtype=np.uint64)
     return sizes, mix(keys + _ODD[42] * np.arange(BANDS, dtype=np.uint64)).view(np.int64)
