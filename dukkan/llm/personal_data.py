@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are seeds. The words in front of
 them become lexical patterns. Patterns and the values that follow them form a graph
-in which confidence moves from seeds to patterns and on to new values, round by
-round; values that confident patterns introduce are personal data as well.
+in which confidence moves from seeds to patterns and on to new values, until no
+value gains any; values that confident patterns introduce are personal data as well.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.llm.text import FINDING, WHITE, bind, findings, match_spans
-from dukkan.sources.sinks import materialize
+from dukkan.sources.sinks import materialize, release
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -27,7 +27,6 @@ _BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _GROUP = rf"[+(]*+[0-9]++(?:[()./-]++[0-9]++)*+\)?+(?=\p{{Punct}}*+(?:[{WHITE}]|\z))"
 MENTION = rf"(?<![^{WHITE}])(?:{_GROUP}(?:\x20{_GROUP})*+|[^{WHITE}0-9]*+[0-9][^{WHITE}]*+)"
 
-ROUNDS = 3
 LEAST_SEEDS = 3.0  # confidence that a pattern must gather from different known values
 LEAST_CONFIDENCE = 0.6  # of patterns, as a share of their values, and of new values
 LEAST_DIGITS = 4  # a new identifier has so many digits at least, and they are half of it
@@ -90,7 +89,8 @@ def discovered_identifiers(docs: DataFrame) -> DataFrame:
     """Identifiers that only their context gives away: one row per text hash with its findings.
 
     Reads the column ``text``. A value counts once per pattern, however often it is
-    repeated. Texts without discoveries have no row.
+    repeated. Confidence is kept in hundredths and never falls, so it comes to rest.
+    Texts without discoveries have no row.
     """
     texts = docs.where(F.regexp_like("text", F.lit("[0-9]"))).select("text", F.xxhash64("text").alias("text_hash"))
     mentions = materialize(
@@ -109,8 +109,8 @@ def discovered_identifiers(docs: DataFrame) -> DataFrame:
         .withColumn("belief", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
         .withColumn("seed", F.col("kind").isNotNull())
     )
-    for _ in range(ROUNDS):
-        edges = materialize(edges, "patterns")
+    edges, growing = materialize(edges, "patterns"), True
+    while growing:
         support = F.array_max(
             F.array(*[F.struct(F.sum(F.when(F.col("kind") == k, F.col("belief")).otherwise(0.0)).alias("s"), F.lit(k).alias("k")) for k in KINDS])
         )
@@ -125,16 +125,20 @@ def discovered_identifiers(docs: DataFrame) -> DataFrame:
             edges.where(~F.col("seed") & _looks_like_number(F.col("value")))
             .join(good, "pattern")
             .groupBy("value")
-            .agg((1 - F.exp(F.sum(doubt))).alias("new_belief"), F.max_by("new_kind", F.struct("sure", "new_kind")).alias("new_kind"))
+            .agg(F.round(1 - F.exp(F.sum(doubt)), 2).alias("new_belief"), F.max_by("new_kind", F.struct("sure", "new_kind")).alias("new_kind"))
             .where(F.col("new_belief") >= LEAST_CONFIDENCE)
         )
-        edges = edges.join(new, "value", "left").select(
+        moved = edges.join(new, "value", "left").select(
             "pattern",
             "value",
             F.when(F.col("seed"), F.col("kind")).otherwise(F.coalesce("new_kind", "kind")).alias("kind"),
             F.when(F.col("seed"), 1.0).otherwise(F.greatest("belief", F.coalesce("new_belief", F.lit(0.0)))).alias("belief"),
             "seed",
+            F.coalesce(F.col("new_belief") > F.col("belief"), F.lit(False)).alias("grown"),
         )
+        moved = materialize(moved, "patterns")
+        release(edges)
+        edges, growing = moved, not moved.where("grown").isEmpty()
     known = materialize(edges.where(~F.col("seed") & (F.col("belief") > 0)).groupBy("value").agg(F.max("kind").alias("new_kind")), "found")
     finding = F.struct(
         F.col("start"),
