@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dukkan.llm.credentials import find_secrets
 from dukkan.llm.line_frequency import judge_lines
+from dukkan.llm.main_text import extract_main_text
 from dukkan.llm.mixture import mixture_plan
 from dukkan.llm.near_duplicates import near_duplicate_groups
 from dukkan.llm.packing import pack_documents
@@ -133,3 +134,9 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
