@@ -83,8 +83,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "settings": _struct(("key_name", _S), ("value", _S), ("updated_at", _TS)),
     # Gateway answers to payment requests: the provider's payment id per order.
     "gateway_responses": _struct(("order_id", _L), ("provider_payment_id", _S), ("received_at", _TS)),
+    # Key imports that were carried out: id is the request's id.
+    "key_imports": _struct(("id", _L), ("added", _L), ("failed", _L)),
 }
 
+# Tables that only exist as committed changes, without a stored base.
+LOGGED_ONLY = {"key_imports"}
+
 # Columns each stored table promises to fill.
 NOT_NULL: dict[str, list[str]] = {
     "categories": ["id", "name_ar", "slug"],

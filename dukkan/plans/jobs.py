@@ -18,6 +18,7 @@ from dukkan.functions.expressions import DEFAULT_AS_OF
 from dukkan.functions.schemas import SHOP_TABLES
 from dukkan.operators import accounts, catalog, checkout, fulfilment, maintenance, orders, reports
 from dukkan.plans import checkout_batch, pages, payment_batch, seeds
+from dukkan.plans.fulfilment_run import run_fulfilment
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import parse_carts, read_carts
@@ -29,6 +30,7 @@ from dukkan.sources.events import (
     verify_event_signatures,
 )
 from dukkan.sources.requests import route
+from dukkan.sources.table_log import TableLog
 from dukkan.sources.tables import Tables, read_table, stream_location
 from dukkan.streaming import payments as payment_stream
 from dukkan.streaming import rate_limits
@@ -440,15 +442,11 @@ def mark_delivered_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licence_delivery_apply_job(spark: SparkSession, root: str) -> DataFrame:
-    """Apply sent licence mails; the changed orders and lines are written as one committed change set."""
-    t = Tables(spark, root)
+    """Apply sent licence mails; the changed orders and lines are committed as the tables' next version."""
+    t = TableLog(spark, root, new_run_dir(spark, "licence_delivery_apply"))
     report, updated_orders, updated_items = fulfilment.apply_deliveries(t.email_logs, t.shop_orders, t.order_items)
-    written = sinks.write_snapshot(
-        spark,
-        {"delivery_report": report, "shop_orders_changed": updated_orders, "order_items_changed": updated_items},
-        new_run_dir(spark, "licence_delivery_apply"),
-    )
-    return written["delivery_report"]
+    changed = {"shop_orders": updated_orders, "order_items": updated_items}
+    return t.commit(changed, reports={"delivery_report": report})["delivery_report"]
 
 
 def licence_resend_job(spark: SparkSession, root: str) -> DataFrame:
@@ -472,6 +470,11 @@ def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return written["report"]
 
 
+def fulfilment_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Import keys, apply payments and apply licence receipts, each stage on what the one before has committed."""
+    return run_fulfilment(TableLog(spark, root, new_run_dir(spark, "fulfilment_run")), payment_batch.WEBHOOK_SECRET)
+
+
 # ---------------------------------------------------------------- maintenance
 
 def read_key_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -525,15 +528,15 @@ def settings_map_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_deletes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Delete every inactive user and every cancelled order under the declared rules; write the change set."""
-    t = Tables(spark, root)
+    """Delete every inactive user and every cancelled order under the declared rules, as the tables' next version."""
+    t = TableLog(spark, root, new_run_dir(spark, "cascade_deletes"))
     out = maintenance.apply_deletes(
         t.shop_users, t.shop_orders, t.order_items, t.payments,
         t.shop_users.filter(F.col("is_active") == F.lit(False)).select("id"),
         t.shop_orders.filter(F.col("status") == "cancelled").select("id"),
     )
-    written = sinks.write_snapshot(spark, out, new_run_dir(spark, "cascade_deletes"))
-    return written["report"]
+    gone = {name: out[f"{name}_deleted"] for name in ("shop_users", "shop_orders", "order_items")}
+    return t.commit({"shop_orders": out["shop_orders_changed"]}, gone, {"report": out["report"]})["report"]
 
 
 def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:

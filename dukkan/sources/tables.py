@@ -53,9 +53,12 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = self.load(name)
         return self._cache[name]
 
+    def load(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
     def read(self, name: str) -> DataFrame:
         return getattr(self, name)
 
