@@ -83,6 +83,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "settings": _struct(("key_name", _S), ("value", _S), ("updated_at", _TS)),
     # Gateway answers to payment requests: the provider's payment id per order.
     "gateway_responses": _struct(("order_id", _L), ("provider_payment_id", _S), ("received_at", _TS)),
+    # Rows from another shop system: a JSON object of column values for a row of the named table.
+    "import_rows": _struct(("row_id", _L), ("staged_at", _TS), ("table_name", _S), ("body", _S)),
     # Key imports that were carried out: id is the request's id.
     "key_imports": _struct(("id", _L), ("added", _L), ("failed", _L)),
 }

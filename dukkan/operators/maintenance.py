@@ -633,27 +633,28 @@ TABLE_CONSTRAINT_VALIDATION_SQL = _constraint_sql()
 
 # ---------------------------------------------------------------- defaults and ids
 
-def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+def apply_defaults(df: DataFrame, table: str, as_of, fields: Column | None = None) -> DataFrame:
     """Complete a partial load to the table's full schema.
 
     Columns the load omits take their declared default (timestamps default to
     ``as_of``); columns it carries keep their values, so an explicit null
-    stays null. Columns without a default are added as nulls.
+    stays null. Columns without a default are added as nulls. Where each row names its
+    own columns, ``fields`` is a map from their names to texts. ``as_of`` is a time or a column.
     """
     from dukkan.functions.expressions import ts_lit
     from dukkan.functions.schemas import DEFAULTS, NOW, SCHEMAS
 
     defaults = DEFAULTS.get(table, {})
     cols = []
+    now = as_of if isinstance(as_of, Column) else ts_lit(as_of)
     for field in SCHEMAS[table].fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in defaults:
-            value = defaults[field.name]
-            lit = ts_lit(as_of) if value == NOW else F.lit(value)
-            cols.append(lit.cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        value = defaults.get(field.name)
+        value = (now if value == NOW else F.lit(value)).cast(field.dataType)
+        if fields is not None:
+            value = F.when(F.map_contains_key(fields, field.name), fields[field.name].try_cast(field.dataType)).otherwise(value)
+        elif field.name in df.columns:
+            value = F.col(field.name).cast(field.dataType)
+        cols.append(value.alias(field.name))
     return df.select(*cols)
 
 

@@ -42,10 +42,16 @@ def _in_range(ts_col, start: _dt.date, end: _dt.date):
     return (ts_col >= ts_lit(lo)) & (ts_col < ts_lit(hi))
 
 
+def _only_months(rows: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Leave out the months outside a range where the table is stored by the month of its orders."""
+    return rows.filter(F.col("month").between(f"{start:%Y-%m}", f"{end:%Y-%m}")) if "month" in rows.columns else rows
+
+
 # ---------------------------------------------------------------- daily revenue
 
 def daily_revenue(orders: DataFrame, start: _dt.date, end: _dt.date, with_vat: bool = True) -> DataFrame:
     """Orders, revenue (VAT included) and VAT per UTC date of revenue orders; empty days absent."""
+    orders = _only_months(orders, start, end)
     picked = orders.filter(F.col("status").isin(REVENUE_STATUSES) & _in_range(F.col("created_at"), start, end))
     aggs = [F.count(F.lit(1)).alias("orders"), sum_money(F.col("total_sar")).alias("revenue")]
     if with_vat:
@@ -68,6 +74,7 @@ GROUP BY 1
 
 def period_totals(orders: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """One row: count, revenue and VAT of revenue orders in the range; zeros when empty."""
+    orders = _only_months(orders, start, end)
     picked = orders.filter(F.col("status").isin(REVENUE_STATUSES) & _in_range(F.col("created_at"), start, end))
     return picked.agg(
         F.count(F.lit(1)).alias("orders"),
@@ -164,8 +171,8 @@ LIMIT 8
 
 # ---------------------------------------------------------------- order summary view
 
-def order_summary(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per (order, payment attempt), with the order's line count on every row.
+def order_view(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per (order, payment attempt), with the order's customer and line count on every row.
 
     Lines are counted per order before the join, so the join never multiplies
     lines by payments.
@@ -175,15 +182,22 @@ def order_summary(orders: DataFrame, payments: DataFrame, items: DataFrame) -> D
         F.col("order_id").alias("p_order_id"), F.col("id").alias("payment_id"),
         F.col("status").alias("payment_status"), "payment_method",
     )
-    o = orders.select(F.col("id").alias("order_id"), "order_number", "status")
+    o = orders.select(
+        F.col("id").alias("order_id"), "order_number", "customer_name", "customer_email", "total_sar", "status", "created_at"
+    )
     joined = o.join(pay, o["order_id"] == pay["p_order_id"], "left").drop("p_order_id")
     joined = joined.join(counts, "order_id", "left")
     return joined.select(
-        "order_id", "order_number", "status", "payment_id", "payment_status", "payment_method",
+        *o.columns, "payment_id", "payment_status", "payment_method",
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
     )
 
 
+def order_summary(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """The order view without customer, total and creation time."""
+    return order_view(orders, payments, items).drop("customer_name", "customer_email", "total_sar", "created_at")
+
+
 ORDER_SUMMARY_SQL = """
 SELECT o.id AS order_id, o.order_number, o.status, p.id AS payment_id, p.status AS payment_status,
        p.payment_method, COALESCE(c.n, 0)::BIGINT AS item_count
@@ -363,7 +377,8 @@ ORDER BY sold_count DESC, i.product_id LIMIT 5
 
 def top_products_by_revenue(items: DataFrame, orders: DataFrame, start: _dt.date, end: _dt.date, k: int = 8) -> DataFrame:
     """Best product names (as stored on the line) by line revenue of sold orders in range."""
-    sold = orders.filter(
+    items = _only_months(items, start, end)
+    sold = _only_months(orders, start, end).filter(
         F.col("status").isin(SOLD_STATUSES) & _in_range(F.col("created_at"), start, end)
     ).select(F.col("id").alias("order_id"))
     agg = (

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
 from dukkan.functions.schemas import SHOP_TABLES
-from dukkan.operators import accounts, catalog, checkout, fulfilment, maintenance, orders, reports
+from dukkan.operators import accounts, catalog, checkout, customers, fulfilment, imports, maintenance, orders, reconciliation, reports
 from dukkan.plans import checkout_batch, pages, payment_batch, seeds
 from dukkan.plans.fulfilment_run import run_fulfilment
+from dukkan.plans.order_months import month_totals, publish_months
 from dukkan.session import new_run_dir
 from dukkan.sources import sinks
 from dukkan.sources.carts import parse_carts, read_carts
@@ -31,7 +32,7 @@ from dukkan.sources.events import (
 )
 from dukkan.sources.requests import route
 from dukkan.sources.table_log import TableLog
-from dukkan.sources.tables import Tables, read_table, stream_location
+from dukkan.sources.tables import Tables, read_table, register_views, stream_location
 from dukkan.streaming import payments as payment_stream
 from dukkan.streaming import rate_limits
 
@@ -128,6 +129,37 @@ def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_backlog(t.shop_orders, t.order_items, t.email_logs, DEFAULT_AS_OF)
 
 
+def order_months_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish orders, lines and payments by order month, with the SQL views over them; totals per month."""
+    run_dir = new_run_dir(spark, "order_months")
+    published = publish_months(Tables(spark, root), run_dir)
+    register_views(spark, root, published.elsewhere)
+    return month_totals(published)
+
+
+# ---------------------------------------------------------------- customers
+
+def customer_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per person; which customer each account and order belongs to is written alongside."""
+    t = Tables(spark, root)
+    records = customers.customer_records(t.shop_users, t.shop_orders)
+    merged = sinks.materialize(customers.merge_customers(records), "customers")
+    members = records.join(merged, "email").select("table_name", "row_id", "customer")
+    written = sinks.write_snapshot(
+        spark, {"customer_profiles": customers.customer_profiles(records, merged), "customer_records": members}, new_run_dir(spark, "customer_profiles")
+    )
+    return written["customer_profiles"]
+
+
+def also_bought_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return customers.also_bought(t.order_items, t.shop_orders, t.products)
+
+
+def visit_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.visit_funnel(Tables(spark, root).api_requests)
+
+
 # ---------------------------------------------------------------- catalogue
 
 def search_catalog_job(spark: SparkSession, root: str) -> DataFrame:
@@ -470,6 +502,15 @@ def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return written["report"]
 
 
+def gateway_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the gateway's answers and paid events with the payments; add the payment rows that the shop missed."""
+    t = TableLog(spark, root, new_run_dir(spark, "gateway_reconciliation"))
+    good, _ = paid_events(t.payment_events, payment_batch.WEBHOOK_SECRET)
+    report = sinks.materialize(reconciliation.reconcile(t.gateway_responses, t.payments, good), "reconciled")
+    missing = reconciliation.missing_payments(report, t.gateway_responses, t.shop_orders, checkout_batch.max_id(t.payments))
+    return t.commit({"payments": missing}, reports={"findings": report})["findings"]
+
+
 def fulfilment_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Import keys, apply payments and apply licence receipts, each stage on what the one before has committed."""
     return run_fulfilment(TableLog(spark, root, new_run_dir(spark, "fulfilment_run")), payment_batch.WEBHOOK_SECRET)
@@ -527,6 +568,17 @@ def settings_map_job(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.settings_map(maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests)))
 
 
+def import_rows_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load rows of another shop system: accepted rows join their tables, rejected ones go to a quarantine."""
+    t = TableLog(spark, root, new_run_dir(spark, "import_rows_load"))
+    judged = sinks.materialize(imports.judge_import(t.import_rows, t), "judged_rows")
+    bases = checkout_batch.max_ids({name: t.read(name) for name in imports.TARGETS})
+    added = {name: imports.imported_rows(judged, name, base) for name, base in bases.items()}
+    outcomes = judged.select("row_id", "table_name", F.col("reason").isNull().alias("accepted"), "reason", "state")
+    rejected = judged.where("reason IS NOT NULL").select("row_id", "staged_at", "table_name", "body", "reason")
+    return t.commit(added, reports={"import_outcomes": outcomes, "rejected_rows": rejected})["import_outcomes"]
+
+
 def cascade_deletes_job(spark: SparkSession, root: str) -> DataFrame:
     """Delete every inactive user and every cancelled order under the declared rules, as the tables' next version."""
     t = TableLog(spark, root, new_run_dir(spark, "cascade_deletes"))

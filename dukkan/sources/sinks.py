@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dukkan.sources.tables import table_path
+
 # Independent tables of one snapshot are written by concurrent Spark jobs.
 MAX_PARALLEL_WRITES = 4
 
@@ -33,23 +35,18 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
-# Tables written in month partitions of their creation time, so time-range reports prune files.
-MONTH_PARTITIONED = {"shop_orders": "created_at", "payments": "created_at", "api_requests": "ts"}
-
-
 def write_shop_table(df: DataFrame, root: str, name: str, mode: str = "append") -> str:
-    """Append rows to (or, with ``mode='errorifexists'``, start) a shop table folder ``root/name``.
+    """Append rows to (or, with ``mode='errorifexists'``, start) a shop table where ``read_table`` finds it.
 
-    Orders, payments and the request log are partitioned by ``month``
-    (yyyy-MM of their time column); filters on that column prune whole
-    folders. Returns the table path.
+    Rows with a ``month`` column are stored in month partitions. They are sorted into
+    balanced ranges of month and id first, so each task writes few months and a busy month is
+    spread over several files. Returns the table path.
     """
-    path = f"{root.rstrip('/')}/{name}"
-    time_col = MONTH_PARTITIONED.get(name)
-    if time_col is None:
-        write_table(df, path, mode)
+    path = table_path(root, name)
+    if "month" in df.columns:
+        write_table(df.repartitionByRange("month", "id"), path, mode, ["month"])
     else:
-        write_table(df.withColumn("month", F.date_format(time_col, "yyyy-MM")), path, mode, ["month"])
+        write_table(df, path, mode)
     return path
 
 
