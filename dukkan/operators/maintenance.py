@@ -155,7 +155,7 @@ def create_products(products: DataFrame, categories: DataFrame, rows: DataFrame,
     present = (
         F.col("parsed") & non_empty(F.col("sku")) & non_empty(F.col("name_ar"))
         & _truthy_number_text(F.col("category_id")) & _truthy_number_text(F.col("price_sar"))
-        & F.col("price_sar").try_cast(MONEY).isNotNull()
+        & (F.col("price_sar").try_cast(MONEY) != 0)  # also where a tiny price rounds to nothing
     )
     cats = categories.select(F.col("id").alias("cat_id"))
     r = rows.withColumn("category", whole_number(F.col("category_id")))
@@ -237,10 +237,11 @@ def _typed(field: str, text: Column) -> Column:
 
 
 def _unreadable(changes: Column) -> Column:
-    """Whether a price is no amount or a flag neither true nor false."""
+    """Whether a price is no amount or rounds to nothing, or a flag is neither true nor false. An empty text is neither."""
     typed = sorted(_MONEY_FIELDS | _BOOL_FIELDS)
-    bad = [F.coalesce(changes[f].isNotNull() & (changes[f] != "") & _typed(f, changes[f]).isNull(), F.lit(False)) for f in typed]
-    return reduce(Column.__or__, bad)
+    bad = [changes[f].isNotNull() & _typed(f, changes[f]).isNull() for f in typed]
+    bad += [(_typed(f, changes[f]) == 0) & (changes[f].try_cast("double") != 0) for f in sorted(_MONEY_FIELDS)]
+    return reduce(Column.__or__, [F.coalesce(b, F.lit(False)) for b in bad])
 
 
 def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -515,7 +516,8 @@ f AS (
 ),
 g AS (
   SELECT f.*, ok AND coalesce(sku, '') <> '' AND coalesce(f.name_ar, '') <> ''
-              AND {_truthy_sql('category_text')} AND {_truthy_sql('price_text')} AS present,
+              AND {_truthy_sql('category_text')} AND {_truthy_sql('price_text')}
+              AND TRY_CAST(price_text AS DECIMAL(18,2)) <> 0 AS present,
          c.id IS NOT NULL AS known_category,
          sku IN (SELECT sku FROM products WHERE sku IS NOT NULL) AS stored_sku
   FROM f LEFT JOIN categories c ON c.id = {_whole_sql('category_text')}

@@ -4,12 +4,10 @@ Requests are counted per client per clock-aligned 15-minute window; a
 client is flagged when it passes 300 requests under /api or 30 under
 /api/payments in one window (payment calls count toward both).
 
-The aggregation runs in update mode: each micro-batch writes the windows it
-changed into a folder named by its batch id, and the final count of a window is
-its row from the latest batch. By default no row is ever too late: every request
-counts in its own window, and the state holds one entry per request. Where the
-log has a known bound on lateness, pass it as ``lateness`` to bound the state;
-rows later than that are then left out.
+The stream keeps no state. Each micro-batch stores what the report needs of its API
+requests in a folder named by its batch id, and reading the report counts every request
+once. So no row is ever too late, copies in different batches do no harm, and a
+batch costs the same however long the stream has run.
 """
 
 from __future__ import annotations
@@ -22,26 +20,20 @@ from dukkan.functions.schemas import SCHEMAS
 API_LIMIT = 300
 PAYMENT_LIMIT = 30
 WINDOW = "15 minutes"
-DEFAULT_LATENESS = None
 
 
-def windowed_counts(requests: DataFrame, window: str = WINDOW, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Counts per (client_ip, window) of /api requests and of /api/payments requests.
-
-    Works on a batch or a streaming DataFrame. Copies of a request (equal
-    request_id) count once.
-    """
-    api = requests.filter(F.col("path").startswith("/api"))
-    if lateness is not None and requests.isStreaming:
-        api = api.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        api = api.dropDuplicates(["request_id"])
-    counts = api.groupBy("client_ip", F.window("ts", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("api_requests"),
-        F.count_if(F.col("path").startswith("/api/payments")).alias("payment_requests"),
+def api_calls(requests: DataFrame, window: str = WINDOW) -> DataFrame:
+    """The API requests with their window and whether they are payment calls."""
+    return requests.where(F.col("path").startswith("/api")).select(
+        "request_id", "client_ip", F.window("ts", window)["start"].alias("window_start"),
+        F.col("path").startswith("/api/payments").alias("is_payment"),
     )
-    return counts.select(
-        "client_ip", F.col("w.start").alias("window_start"), "api_requests", "payment_requests",
+
+
+def windowed_counts(calls: DataFrame) -> DataFrame:
+    """Counts per (client_ip, window_start) of API calls and of payment calls; copies of a request count once."""
+    return calls.dropDuplicates(["request_id"]).groupBy("client_ip", "window_start").agg(
+        F.count(F.lit(1)).alias("api_requests"), F.count_if("is_payment").alias("payment_requests")
     )
 
 
@@ -57,7 +49,7 @@ def flag_limits(counts: DataFrame, api_limit: int = API_LIMIT, payment_limit: in
 
 def rate_limit_report(requests: DataFrame) -> DataFrame:
     """Batch form: the final report over a whole request log."""
-    return flag_limits(windowed_counts(requests, lateness=None))
+    return flag_limits(windowed_counts(api_calls(requests)))
 
 
 def start_rate_limit_stream(
@@ -66,38 +58,29 @@ def start_rate_limit_stream(
     out_dir: str,
     checkpoint: str,
     file_pattern: str = "*.parquet",
-    lateness: str | None = DEFAULT_LATENESS,
     available_now: bool = True,
     files_per_batch: int | None = 1,
 ):
-    """Start the streaming report; each micro-batch writes its updated windows to ``out_dir/batch=<id>``.
+    """Start the stream; each micro-batch writes its API calls to ``out_dir/batch=<id>``.
 
-    Log files should land in time order so the watermark only passes rows
-    already counted; ``files_per_batch=None`` takes every available file in
-    one micro-batch (for a stored log whose part files are not in time order).
+    Log files may land in any order. ``files_per_batch=None`` takes every available file in one micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS["api_requests"]).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    counts = windowed_counts(stream, lateness=lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a retried batch harmless.
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = api_calls(reader.parquet(source_dir)).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_rate_limit_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final report from the stream's output: the latest update of each (client, window)."""
-    updates = spark.read.parquet(out_dir)
-    latest = updates.groupBy("client_ip", "window_start").agg(
-        F.max_by(F.struct("api_requests", "payment_requests"), F.col("batch")).alias("_last")
-    )
-    return flag_limits(latest.select("client_ip", "window_start", "_last.api_requests", "_last.payment_requests"))
+    """The report over everything that the stream has stored so far."""
+    return flag_limits(windowed_counts(spark.read.parquet(out_dir)))
 
 
 RATE_LIMIT_REPORT_SQL = """

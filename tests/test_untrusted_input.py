@@ -5,6 +5,7 @@ The bodies below are made up and deliberately broken for the tests.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -99,3 +100,18 @@ def test_broadcast_check_follows_a_growing_table(spark, workdir):
     assert hinted()
     spark.range(20).write.mode("append").parquet(path)
     assert not hinted()
+
+
+def test_prices_and_flags_that_cannot_be_read_are_rejected(spark):
+    put = [{"price_sar": ""}, {"is_active": ""}, {"price_sar": 0.001}, {"original_price_sar": "x"}, {"price_sar": 12.5}, {"original_price_sar": None}]
+    post = [{"price_sar": p} for p in (0.001, "", 0, "x", 12.5)]
+    requests = [{"request_id": i, "method": "PUT", "path": "/api/admin/products/1", "body": json.dumps(b)} for i, b in enumerate(put)]
+    new = {"sku": "s", "name_ar": "n", "category_id": 1}
+    requests += [{"request_id": 50 + i, "method": "POST", "path": "/api/admin/products", "body": json.dumps(new | b)} for i, b in enumerate(post)]
+    requests = table(spark, "api_requests", requests)
+    products = table(spark, "products", [{"id": 1, "sku": "old", "price_sar": Decimal(9), "is_active": True}])
+    outcomes, changed = maintenance.patch_products(products, maintenance.product_patches(requests))
+    assert {r.request_id: r.reason for r in outcomes.collect()} == {**dict.fromkeys(range(4), "bad_value"), 4: None, 5: None}
+    assert [(r.price_sar, r.is_active) for r in changed.collect()] == [(Decimal("12.50"), True)]
+    outcomes, _ = maintenance.create_products(products, table(spark, "categories", [{"id": 1}]), maintenance.product_requests(requests), 1)
+    assert {r.request_id: r.reason for r in outcomes.collect()} == {**dict.fromkeys(range(50, 54), "missing"), 54: None}
