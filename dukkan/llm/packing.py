@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ PIECE_SCHEMA = (
 # Remainders are packed in groups of so many tokens, which bounds a task's memory.
 GROUP_TOKENS = 4_000_000
 # Words whose ids a worker remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 _LIST = 500  # words encoded in one call
-_TEXTS = 256  # texts encoded in one go
-_LATIN_END = "\u0250"
+SLICE_BYTES = 4_000_000  # text encoded in one go
+_PLAIN = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}]+$"  # Latin letters whose lower case is one letter
 
 _ASCII_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _encoders: dict[int, "WordEncoder"] = {}
@@ -77,27 +78,59 @@ class WordEncoder:
             raw = ids.tobytes()
             self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _ids_of(self, pieces: list[str], plain: list[bool]) -> list[bytes]:
+        """The ids of each piece; unknown ones are learnt first, plain ones as a list."""
         if len(self.known) > CACHE_WORDS:
             self.known = {}
-        known = self.known
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        parts, plain, other = {}, set(), set()
-        for word in set(chain.from_iterable(split)).difference(known):
-            stem = word.rstrip(_ASCII_MARKS)
-            lower = stem.lower()
-            if lower.isalpha() and max(lower) < _LATIN_END:
-                marks = word[len(stem) :]
-                parts[word] = (lower, marks)
-                plain.add(lower)
-                other.add(marks)
-            else:
-                other.add(word)
-        self._learn_plain(list(plain.difference(known)))
-        self._learn(list(other.difference(known)))
-        for word, (stem, marks) in parts.items():
-            known[word] = known[stem] + known[marks]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        new = [(piece, easy) for piece, easy in zip(pieces, plain, strict=True) if piece not in self.known]
+        self._learn_plain([piece for piece, easy in new if easy])
+        self._learn([piece for piece, easy in new if not easy])
+        return [self.known[piece] for piece in pieces]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text.
+
+        Arrow splits texts into words and different words into a stem and the marks behind it. Each different
+        stem is looked up once, and numpy puts the ids in order.
+        """
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        whole = words.dictionary
+        stem = pc.ascii_rtrim(whole, characters=_ASCII_MARKS)
+        plain = pc.match_substring_regex(stem, _PLAIN)
+        stems = pc.if_else(plain, pc.utf8_lower(stem), whole)
+        first, second = stems.dictionary_encode(), _tails(whole, pc.if_else(plain, stem, whole)).dictionary_encode()
+        easy = np.zeros(len(first.dictionary), bool)
+        easy[first.indices.to_numpy()] = plain.to_numpy(zero_copy_only=False)
+        known = self._ids_of(first.dictionary.to_pylist(), easy.tolist()) + self._ids_of(second.dictionary.to_pylist(), [False] * len(second.dictionary))
+
+        ids = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        pieces = np.stack([first.indices.to_numpy(), second.indices.to_numpy() + len(first.dictionary)], 1)[words.indices.to_numpy()].ravel()
+        ends = np.concatenate([[0], np.cumsum(sizes[pieces])])
+        place = np.repeat(starts[pieces] - ends[:-1], sizes[pieces])
+        place += np.arange(ends[-1])
+        joined = ids[place].tobytes()
+        bounds = (4 * ends[2 * np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]).tolist()
+        return [joined[i:j] for i, j in zip(bounds, bounds[1:], strict=False)]
+
+
+def _tails(whole: pa.StringArray, heads: pa.StringArray) -> pa.Array:
+    """What follows the given head in each text."""
+    starts = np.frombuffer(whole.buffers()[1], np.int32)[whole.offset : whole.offset + len(whole) + 1]
+    cuts = np.empty(2 * len(whole) + 1, np.int32)
+    cuts[::2], cuts[1::2] = starts, starts[:-1] + pc.binary_length(heads).to_numpy()
+    parts = pa.StringArray.from_buffers(2 * len(whole), pa.py_buffer(cuts), whole.buffers()[2])
+    return parts.take(pa.array(np.arange(1, 2 * len(whole), 2)))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about SLICE_BYTES of text each, or one longer text."""
+    reach = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+    edges = np.flatnonzero(np.concatenate([[True], reach[1:] != reach[:-1], [True]])) if len(reach) else []
+    for i, j in zip(edges[:-1], edges[1:], strict=True):
+        yield batch.slice(i, j - i)
 
 
 def fill_window(lengths: list[int], counts: dict[int, int], space: int) -> dict[int, int]:
@@ -203,9 +236,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             rows.clear()
             return batch
 
-        slices = (batch.slice(i, _TEXTS) for batch in batches for i in range(0, batch.num_rows, _TEXTS))
-        for batch in slices:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
+        for batch in chain.from_iterable(map(_slices, batches)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 ids += end
                 tokens = len(ids) // 4
                 whole = tokens - tokens % window
@@ -226,6 +258,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                 yield flush()
         if rows:
             yield flush()
+        # The worker may serve other jobs next, so it gives its memory back.
+        encoder.known = {}
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, PIECE_SCHEMA)
