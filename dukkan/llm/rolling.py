@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_KEPT = 1 << 18
 _BYTES = np.random.default_rng(20240229).integers(0, 2**64, 256, np.uint64)
 
 
@@ -15,14 +16,16 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the base and of its inverse, kept as long as the longest text so far."""
+    """Powers of the base and of its inverse; those for very long texts are not kept."""
 
     up = down = np.ones(1, np.uint64)
 
     @classmethod
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > _KEPT:
+            return _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
         if len(cls.up) < n:
-            cls.up, cls.down = _powers(_BASE, 2 * n), _powers(pow(_BASE, -1, 2**64), 2 * n)
+            cls.up, cls.down = _powers(_BASE, _KEPT), _powers(pow(_BASE, -1, 2**64), _KEPT)
         return cls.up, cls.down
 
 
