@@ -139,8 +139,8 @@ def _has_words(text):
 def _probable(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts whose node is in ``wanted``, and about one in 16 of the others.
 
-    Most texts are no candidates. A bitmap of two bytes per wanted node leaves them out before
-    the texts are shuffled. Where even that is too large to broadcast, it is joined like any table.
+    Most texts are no candidates. A bitmap of two bytes per wanted node leaves them out without a
+    shuffle of texts; the few others do no harm. Where even that is too large to broadcast, it is joined like any table.
     """
     chunks = max(1, -(-16 * wanted.count() // _BITMAP))
     place = F.pmod(F.col("node"), F.lit(chunks * _BITMAP))
@@ -162,7 +162,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(shared, "bucket"), "buckets")
     wanted = materialize(members.select("node").distinct(), "candidates")
-    sets = _probable(texts, wanted).join(wanted, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
+    sets = _probable(texts, wanted).mapInArrow(_shingle_sets, "node long, shingles binary")
     sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
 
     found = materialize(_verified(_leader_pairs(members), sets), "similar")

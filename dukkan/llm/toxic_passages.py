@@ -29,6 +29,7 @@ PREFIXES = (4, 5)  # letters that unseen words are judged by
 PRIOR_STRENGTH = 4.0  # pseudo-texts behind each back-off estimate
 DRIFT = 0.2  # taken off every score, so that ordinary text runs downhill
 LEAST_TEXTS = 3  # pieces seen in fewer texts are left to their back-off
+NO_EVIDENCE = 0.001  # toxicity of all texts if nobody has labelled any
 SIGNIFICANCE = 0.01  # chance of a reported passage in a clean text
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -171,12 +172,12 @@ def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> ToxicityMo
     """Fit on at most about ``limit`` different texts of a table (text, label 0 or 1).
 
     One half gives the word scores, the other the calibration. Without both labels
-    the model gives every text the share of toxic texts.
+    the model gives every text the share of toxic texts; without any label, nothing is toxic.
     """
     sample = training_sample(labelled, limit)
     totals = {r["label"]: r["n"] for r in sample.where("part = 0").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    base = (toxic + 1) / (toxic + clean + 2)
+    base = (toxic + 1) / (toxic + clean + 2) if toxic or clean else NO_EVIDENCE
     if not toxic or not clean:
         return ToxicityModel({}, {}, slope=0.0, offset=_logit(base))
     counts = (
