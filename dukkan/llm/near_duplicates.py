@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.functions.components import connected_components
-from dukkan.functions.joins import broadcast_if_small
+from dukkan.llm.bitmap import Bitmap
 from dukkan.llm.rolling import StretchHash, mix
 from dukkan.llm.text import WORD
 from dukkan.sources.sinks import materialize, release
@@ -41,7 +41,6 @@ REPEAT_WEIGHT = 0.05
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 2_000_000
 _COLUMNS = 1024  # shingles that are multiplied at a time
 _TEXTS = 128  # texts whose signatures are made together
-_BITMAP = 32_768  # bits in a bitmap of Spark's bitmap functions
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -136,21 +135,6 @@ def _has_words(text):
     return F.coalesce(F.regexp_like(text, F.lit(WORD)), F.lit(False))
 
 
-def _probable(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose node is in ``wanted``, and about one in 16 of the others.
-
-    Most texts are no candidates. A bitmap of two bytes per wanted node leaves them out without a
-    shuffle of texts; the few others do no harm. Where even that is too large to broadcast, it is joined like any table.
-    """
-    chunks = max(1, -(-16 * wanted.count() // _BITMAP))
-    place = F.pmod(F.col("node"), F.lit(chunks * _BITMAP))
-    bits = wanted.groupBy(F.floor(place / _BITMAP).alias("_chunk")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("_bits"))
-    bits = broadcast_if_small(materialize(bits, "bitmap"))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(place % _BITMAP / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
-    return texts.join(bits, F.floor(place / _BITMAP) == F.col("_chunk")).where(is_set).select(*texts.columns)
-
-
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Near-duplicate components of the different texts: (node, root), where node is a text's hash.
 
@@ -162,7 +146,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = materialize(members.join(shared, "bucket"), "buckets")
     wanted = materialize(members.select("node").distinct(), "candidates")
-    sets = _probable(texts, wanted).mapInArrow(_shingle_sets, "node long, shingles binary")
+    # The few texts that the bitmap finds by mistake do no harm.
+    likely = Bitmap(wanted).mark(texts, "node", "_likely").where("_likely").drop("_likely")
+    sets = likely.mapInArrow(_shingle_sets, "node long, shingles binary")
     sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
 
     found = materialize(_verified(_leader_pairs(members), sets), "similar")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from dukkan.llm.bitmap import Bitmap
 from dukkan.llm.rolling import StretchHash, mix
 from dukkan.sources.sinks import materialize, release
 
@@ -79,6 +80,14 @@ def _batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in arrays], list(columns))
 
 
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The surroundings of all triggers, with how often they occur."""
+    for batch in batches:
+        found = [Phrases(_bytes(text)) for text in batch["text"].to_pylist()]
+        sides = np.concatenate([np.zeros(0, np.uint64), *(side[side != 0] for f in found for side in (f.left, f.right))])
+        yield _batch(dict(zip(("side", "times"), ([x] for x in np.unique(sides, return_counts=True)), strict=True)))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {k: [] for k in ("text_hash", "phrase", "times", "left", "right")}
@@ -136,7 +145,14 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
     """What repeats in each text: (text_hash, whole, part), where ``whole`` lists phrases whose windows all
     repeat and ``part`` lists single windows as (phrase, offset). Texts without repeats have no row."""
     texts = docs.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("text_hash"), "text")
-    parsed = materialize(texts.mapInArrow(_parse, "text_hash long, phrase long, times long, left long, right long"), "phrases")
+    # A repeated window holds the left or right surroundings of a trigger, so these occur twice. Only phrases
+    # with such surroundings can matter; the others, which are most, are never stored.
+    sides = texts.mapInArrow(_anchors, "side long, times long").groupBy("side").agg(F.sum("times").alias("times"))
+    twice = materialize(sides.where("times > 1").select("side"), "anchors")
+    known = Bitmap(twice)
+    parsed = texts.mapInArrow(_parse, "text_hash long, phrase long, times long, left long, right long")
+    parsed = known.mark(known.mark(parsed, "left", "_left"), "right", "_right").where("_left OR _right").drop("_left", "_right")
+    parsed = materialize(parsed, "phrases")
     dictionary = parsed.groupBy("phrase").agg(
         F.sum("times").alias("times"), F.min("text_hash").alias("home"), F.first("left").alias("left"), F.first("right").alias("right")
     )
@@ -166,7 +182,7 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
         .unionByName(parts.join(dictionary.where("times > 1").select("phrase"), "phrase", "left_anti"))
     )
     repeats = materialize(status, "repeats")
-    release(dictionary, wanted, groups)
+    release(dictionary, wanted, groups, twice)
     return (
         parsed.select("text_hash", "phrase").distinct()
         .join(repeats, "phrase")
