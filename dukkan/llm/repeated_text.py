@@ -167,12 +167,16 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
     homes = texts.join(wanted, F.col("text_hash") == F.col("home")).select("text", "wanted")
     kind = "phrase long, offset long, core long, whole long, windows array<long>"
     groups = materialize(homes.mapInArrow(_suffixes, kind), "suffixes")
-    differ = lambda key, other: (
-        groups.groupBy(key).agg(F.min(other).alias("lo"), F.max(other).alias("hi")).where("lo <> hi").select(key)
-    )
+
+    def differing(key: str, other: str) -> DataFrame:
+        """The groups whose ``key`` comes with several values of ``other``. The rest are left out before the join."""
+        keys = groups.groupBy(key).agg(F.min(other).alias("lo"), F.max(other).alias("hi")).where("lo <> hi").select(key)
+        keys = materialize(keys, "keys")
+        return Bitmap(keys).mark(groups, key, "_likely").where("_likely").drop("_likely").join(keys, key)
+
     each = F.sequence(F.col("offset"), F.col("offset") + F.size("windows") - 1)
-    covered = groups.join(differ("whole", "phrase"), "whole").select("phrase", F.explode(each).alias("offset"))
-    single = groups.join(differ("core", "whole"), "core").select("phrase", "offset", "whole", F.posexplode("windows").alias("i", "window"))
+    covered = differing("whole", "phrase").select("phrase", F.explode(each).alias("offset"))
+    single = differing("core", "whole").select("phrase", "offset", "whole", F.posexplode("windows").alias("i", "window"))
     twice = single.groupBy("window").agg(F.min("whole").alias("lo"), F.max("whole").alias("hi")).where("lo <> hi").select("window")
     single = single.join(twice, "window").select("phrase", (F.col("offset") + F.col("i")).alias("offset"))
     parts = covered.unionByName(single).groupBy("phrase").agg(F.collect_set("offset").alias("offsets"))
