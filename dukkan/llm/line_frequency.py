@@ -112,18 +112,18 @@ def judge_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     left without the host's frequent lines. ``clean_text`` is the text without these
     lines. Null texts have no words and fail; their clean text is null. Other columns stay; columns of the added names are replaced.
     """
-    frequent = frequent_lines(docs, host).withColumnRenamed("host", "_host")
+    frequent = frequent_lines(docs, host).withColumnsRenamed({"host": "_host", "frequent": "_frequent"})
     boilerplate = F.aggregate(
-        F.filter(F.col("_lines"), lambda x: F.array_contains(F.col("frequent"), x["hash"])),
+        F.filter(F.col("_lines"), lambda x: F.array_contains(F.col("_frequent"), x["hash"])),
         F.lit(0).cast("long"),
         lambda total, x: total + x["words"],
     )
-    others = F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains(F.col("frequent"), _line_hash(line)))
+    others = F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains(F.col("_frequent"), _line_hash(line)))
     measured = rule_metrics(docs).withColumn("_lines", _normal_lines(F.coalesce("text", F.lit(""))))
     return (
         measured.join(frequent, F.col(host).eqNullSafe(F.col("_host")), "left")
         .withColumn("n_boilerplate_words", F.coalesce(boilerplate, F.lit(0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_boilerplate_words") >= LEAST_LEFT * F.col("n_words")))
-        .withColumn("clean_text", F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(others, "\n")))
-        .drop("_lines", "_host", "frequent")
+        .withColumn("clean_text", F.when(F.col("_frequent").isNull(), F.col("text")).otherwise(F.array_join(others, "\n")))
+        .drop("_lines", "_host", "_frequent")
     )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from dukkan.llm.samples import training_sample
 
 TRAINING_TEXTS = 12_000  # labelled texts that the model is fitted on, at most
-TRAINING_PASSAGES = 32  # passages of one text used in training, at most; scoring uses all
 PASSAGE_WORDS = 100
 HIDDEN, GATE = 32, 16
 FEATURES = 128 + 16 + 5
@@ -108,7 +107,7 @@ class AttentionModel:
                 chosen = [bags[j] for j in order[i : i + batch]]
                 starts = np.cumsum([0, *map(len, chosen[:-1])])
                 step += 1
-                for k, g in self.gradients(np.concatenate(chosen), starts, labels[order[i : i + batch]]).items():
+                for k, g in self.gradients(np.concatenate(chosen).astype(np.float32), starts, labels[order[i : i + batch]]).items():
                     g = g + 1e-4 * self.weights[k]
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.001 * (g * g - second[k])
@@ -119,25 +118,20 @@ class AttentionModel:
 def fit_quality(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> AttentionModel:
     """Fit on at most about ``limit`` different texts of a table (text, label 0 or 1).
 
-    Spark turns the texts into passage features, of which a long text gives an even
-    selection; only those reach the driver. Without labelled texts the model is untrained.
+    Spark turns the texts into the features of all their passages; only those reach the
+    driver. Without labelled texts the model is untrained.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = []
-            for text in batch["text"].to_pylist():
-                rows = passage_features(text)
-                if len(rows) > TRAINING_PASSAGES:
-                    rows = rows[np.linspace(0, len(rows) - 1, TRAINING_PASSAGES).astype(int)]
-                data.append(rows.astype(np.float16).tobytes())
+            data = [passage_features(text).astype(np.float16).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"label": batch["label"], "passages": pa.array(data, pa.binary())})
 
     sample = training_sample(labelled, limit).select("text", "label").mapInArrow(encode, "label int, passages binary").toPandas()
     model = AttentionModel()
     if len(sample):
         sample = sample.sort_values(["label", "passages"])
-        bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(np.float32) for b in sample["passages"]]
+        bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in sample["passages"]]
         model.fit(bags, sample["label"].to_numpy(float))
     return model
 

@@ -74,10 +74,10 @@ def _mentions(text: Column, known: Column) -> Column:
             m["end"].alias("end"),
             F.coalesce(F.get(inside, F.lit(0))["value"], F.regexp_replace(m["value"], r"[\p{Punct}]+$", "")).alias("value"),
             F.get(inside, F.lit(0))["kind"].alias("kind"),
-            F.slice(words, F.greatest(F.lit(1), F.size(words) - 1), F.lit(2)).alias("context"),
+            words.alias("context"),
         )
 
-    return F.transform(match_spans(text, MENTION), describe)
+    return F.transform(match_spans(text, MENTION, context=2), describe)
 
 
 def _looks_like_number(value: Column) -> Column:

@@ -225,7 +225,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are replaced.
     """
     docs = docs.drop("repeats", "kept")
-    found = repeated_phrases(docs).withColumnRenamed("text_hash", "_found_in")
+    found = repeated_phrases(docs).withColumnsRenamed({"text_hash": "_found_in", "whole": "_whole", "part": "_part"})
     joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(found, F.col("_text_hash") == F.col("_found_in"), "left")
     span = StructType().add("start", "long").add("end", "long")
     schema = StructType([*docs.schema.fields]).add("repeats", ArrayType(span)).add("kept", "binary")
@@ -235,7 +235,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             spans, kept = [], []
-            for text, whole, part in zip(batch.column(at).to_pylist(), batch["whole"], batch["part"], strict=True):
+            for text, whole, part in zip(batch.column(at).to_pylist(), batch["_whole"], batch["_part"], strict=True):
                 data = _bytes(text)
                 names_whole = whole.values.to_numpy() if whole.is_valid else np.zeros(0, np.int64)
                 partial = {p["phrase"]: p["offsets"] for p in part.as_py() or []}
@@ -247,4 +247,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, kind), pa.array(kept, pa.binary())], [*names, "repeats", "kept"])
 
-    return joined.select(*docs.columns, "whole", "part").mapInArrow(cut, schema)
+    return joined.select(*docs.columns, "_whole", "_part").mapInArrow(cut, schema)

@@ -12,7 +12,6 @@ WHITE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE}]++"
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
-CONTEXT = 48  # characters kept from in front of a match
 _BLOCK = 256  # matches whose running lengths are summed in one go; sums of whole blocks come first
 
 
@@ -26,13 +25,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str, context: int = 0) -> Column:
     """All leftmost non-overlapping matches as an array of (start, end, value, before), in code points.
 
-    ``before`` is the end of the text between a match and the one before it. These
-    gaps and the matches give all lengths, whose running sums are the offsets. The
+    ``before`` holds the last ``context`` words between a match and the one before it.
+    These gaps and the matches give all lengths, whose running sums are the offsets. The
     sums are taken over blocks, so the work stays close to linear in long texts.
     """
+    last_words = rf"(?<![^{WHITE}])(?:{WORD}[{WHITE}]*+){{1,{context}}}\z"
 
     def sized(found: Column) -> Column:
         pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
@@ -42,7 +42,7 @@ def match_spans(text: Column, pattern: str) -> Column:
                 F.char_length(p["gap"]).alias("gap"),
                 F.char_length(p["value"]).alias("length"),
                 p["value"].alias("value"),
-                F.substring(p["gap"], -CONTEXT, CONTEXT).alias("before"),
+                (F.regexp_extract(p["gap"], last_words, 0) if context else F.lit("")).alias("before"),
             ),
         )
 

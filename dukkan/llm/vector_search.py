@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dukkan.sources.sinks import materialize
 
 CELL_BITS = 4  # low bits of a component that its cell leaves out
-FIRST_READ = 32  # exact vectors read before the bound is checked
+FIRST_READ = 32  # exact vectors read before the bound is checked, or k if that is more
 SLICE_ROWS = 16_384
 QUERY_ROWS = 512
 _CHUNK = 64  # queries whose bounds are held at once
@@ -32,7 +32,7 @@ def best_matches(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids:
     ``own`` is the position of the query's own row among the vectors, or -1.
     """
     corner = (vectors >> CELL_BITS << CELL_BITS).astype(np.float64)
-    room = (1 << CELL_BITS) - 1
+    room, start = (1 << CELL_BITS) - 1, max(k, FIRST_READ)
     for at in range(0, len(queries), _CHUNK):
         part = queries[at : at + _CHUNK]
         bounds = part.astype(np.float64) @ corner.T + room * np.maximum(part, 0).sum(1, dtype=np.float64)[:, None]
@@ -40,7 +40,7 @@ def best_matches(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids:
             if own[at + i] >= 0:
                 bound[own[at + i]] = -np.inf
             free = len(bound) - int(own[at + i] >= 0)
-            read = np.argpartition(-bound, FIRST_READ)[:FIRST_READ] if free > FIRST_READ else np.flatnonzero(bound > -np.inf)
+            read = np.argpartition(-bound, start)[:start] if free > start else np.flatnonzero(bound > -np.inf)
             scores = vectors[read] @ part[i]
             if free > len(read):
                 certain = np.partition(scores, len(scores) - k)[len(scores) - k]
