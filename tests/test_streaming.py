@@ -49,6 +49,19 @@ def _write_tables(spark, root: str) -> None:
         df.coalesce(1).write.parquet(f"{root}/{name}.parquet")
 
 
+def _store_late_order(spark, root: str) -> None:
+    """An order, its payment, its line and the only key of its product, stored after the stream has begun."""
+    late = {
+        "shop_orders": {"id": 41, "order_number": "ORD-T-00041", "customer_email": "late@example.test",
+                        "customer_name": "Late", "total_sar": Decimal("10.00"), "status": "pending"},
+        "payments": {"id": 41, "order_id": 41, "provider_payment_id": "pay_41", "amount_sar": Decimal("10.00"), "status": "initiated"},
+        "order_items": {"id": 410, "order_id": 41, "product_id": 3, "product_name": "P", "license_sent": False},
+        "license_keys": {"id": 300, "product_id": 3, "key_value": "late key", "status": "available"},
+    }
+    for name, row in late.items():
+        table(spark, name, [row]).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+
 def _event_rows():
     rng = random.Random(5)
     rows, eid = [], 0
@@ -63,6 +76,10 @@ def _event_rows():
             rows.append({"event_id": eid, "received_at": T0 + dt.timedelta(minutes=rng.randint(0, 600)),
                          "channel": "webhook", "body": body, "signature": sig})
     rows.append(dict(rows[3]))  # an exact copy of a row
+    # The payment of an order that the shop stores while the stream runs.
+    eid += 1
+    body = json.dumps({"id": "pay_41", "status": "paid", "amount": 1000})
+    rows.append({"event_id": eid, "received_at": T0 + dt.timedelta(hours=12), "channel": "callback", "body": body})
     # Made up for the test: second payments of orders 1 to 6 on the next day, and a forged event for a handled payment.
     for o in range(1, 7):
         eid += 1
@@ -81,8 +98,8 @@ def test_payment_stream_with_restart_equals_batch(spark, workdir):
     landing = f"{workdir}/landing"
     os.makedirs(landing)
     # Arrival-ordered files: every row of one file arrives after every row of the previous one.
-    cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
-    chunks = [rows[cuts[i]:cuts[i + 1]] for i in range(3)]
+    cuts = [len(rows) * i // 4 for i in range(5)]
+    chunks = [rows[cuts[i]:cuts[i + 1]] for i in range(4)]
 
     def land(i):
         table(spark, "payment_events", chunks[i]).coalesce(1).write.parquet(f"{landing}/part{i}")
@@ -91,35 +108,44 @@ def test_payment_stream_with_restart_equals_batch(spark, workdir):
                 os.rename(f"{landing}/part{i}/{f}", f"{landing}/events-{i}.parquet")
 
     work = f"{workdir}/stream"
+
+    def run():
+        # Compaction after every second batch, and parts of few rows, so that batches read some parts only.
+        payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET,
+                                            compact_every=2, rows_per_part=20).awaitTermination()
+
     land(0)
-    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET,
-                                            compact_every=2)
-    q.awaitTermination()
     land(1)
+    run()
+    _store_late_order(spark, root)
     land(2)
-    # Compaction after every second batch: the third batch reads the compaction, not the batch folders.
-    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET,
-                                            compact_every=2)
-    q.awaitTermination()
+    land(3)
+    run()
     streamed = payment_stream.read_stream_report(spark, work)
 
     t = Tables(spark, root)
-    batch = run_payment_batch(t, table(spark, "payment_events", rows), SECRET, {"payments": 40, "email_logs": 1})
+    batch = run_payment_batch(t, table(spark, "payment_events", rows), SECRET, {"payments": 41, "email_logs": 1})
     assert as_bag(streamed.select(*batch["report"].columns).collect()) == as_bag(batch["report"].collect())
     assert streamed.count() > 0
     # All batches together have written the rows that one run over the whole log writes, ids included.
     for name in ("payments_updated", "payments_added", "orders_updated", "keys_sold", "items_linked", "licence_mails",
                  "quarantined_events", "set_aside_events"):
-        written = spark.read.parquet(*[f"{work}/batches/batch={i}/{name}" for i in range(3)])
+        written = spark.read.parquet(*[f"{work}/batches/batch={i}/{name}" for i in range(4)])
         assert as_bag(written.select(*batch[name].columns).collect()) == as_bag(batch[name].collect()), name
     # An order is pending before its second payment too, and that payment takes no keys.
     second = streamed.filter("provider_payment_id = 'second1'").first()
     assert (second.previous_order_status, second.keys_allocated, second.lines_unallocated) == ("pending", 0, 0)
 
-    assert os.path.isdir(f"{work}/batches/compact=1")
+    late = streamed.filter("provider_payment_id = 'pay_41'").first()
+    assert (late.order_id, late.keys_allocated) == (41, 1)
+
+    assert os.path.isdir(f"{work}/batches/compact=3")
+    # A batch that is retried after its compaction writes the same again.
+    last = table(spark, "payment_events", chunks[3])
+    payment_stream.process_batch(spark, t, f"{work}/batches", last, 3, SECRET, compact_every=2)
+    assert as_bag(payment_stream.read_stream_report(spark, work).collect()) == as_bag(batch["report"].collect())
     # A third start finds nothing new and changes nothing.
-    q = payment_stream.start_payment_stream(spark, landing, root, work, file_pattern="events-*.parquet", secret=SECRET)
-    q.awaitTermination()
+    run()
     assert as_bag(payment_stream.read_stream_report(spark, work).collect()) == as_bag(streamed.collect())
 
 
