@@ -89,6 +89,21 @@ def sequence_by(
     )
 
 
+def total_before(df: DataFrame, position: str, amount: str, name: str, rows_per_bucket: int = 100_000) -> DataFrame:
+    """Add the sum of ``amount`` over all rows in front of each row, where ``position`` numbers the rows from 1.
+
+    Rows are summed inside buckets of neighbouring positions; only one total per bucket is
+    put in order, and added to the rows of later buckets.
+    """
+    cut = df.withColumn("_bucket", F.floor((F.col(position) - 1) / rows_per_bucket))
+    sums = cut.groupBy("_bucket").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    summed = cut.withColumn("_local", F.coalesce(F.sum(amount).over(within), F.lit(0))).join(offsets, "_bucket")
+    return summed.withColumn(name, F.col("_offset") + F.col("_local")).drop("_bucket", "_offset", "_local")
+
+
 def number_small(df: DataFrame, order_by: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Number the rows of a result already cut to a few rows (a top-k or one page)."""
     w = Window.orderBy(*order_by)

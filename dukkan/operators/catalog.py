@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dukkan.functions.expressions import contains_like
+from dukkan.functions.expressions import ascii_lower, contains_like
+from dukkan.functions.joins import broadcast_if_small
 from dukkan.functions.ranking import paginate, sequence_by, value_bucket
+from dukkan.sources.requests import query_param, route
 
 # Sort orders of the catalogue; anything else means the default display order.
 CATALOG_SORTS = ("price_asc", "price_desc", "rating", "featured")
@@ -168,3 +170,49 @@ LEFT JOIN (SELECT product_id, COUNT(*) AS n FROM license_keys WHERE status = 'av
   ON k.product_id = p.id
 WHERE p.is_active
 """
+
+
+# ---------------------------------------------------------------- demand
+
+# The columns that a search looks at.
+SEARCHED = ["name_ar", "vendor", "description_ar"]
+
+
+def search_demand(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Every searched term with its searches, clients and the number of active products it finds (0: searched in vain).
+
+    Terms are folded and match like those of ``search_catalog``. Requests are
+    counted per term first, and only the different terms are compared with the catalogue.
+    """
+    searches = route(requests, "GET", path="/api/products").select(
+        ascii_lower(query_param(F.col("query"), "search")).alias("term"), "client_ip"
+    ).filter("term <> ''")
+    per_client = searches.groupBy("term", "client_ip").agg(F.count(F.lit(1)).alias("searches"))
+    terms = per_client.groupBy("term").agg(F.sum("searches").alias("searches"), F.count("client_ip").alias("clients"))
+    catalogue = broadcast_if_small(products.filter("is_active").select(F.col("id").alias("product_id"), *[ascii_lower(F.col(c)).alias(c) for c in SEARCHED]))
+    pattern = F.concat(F.lit("%"), F.replace("term", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    wild = F.col("term").rlike("[%_]")
+
+    def holds(column: str):
+        # A term without wildcards needs no pattern to be compiled for each pair.
+        return F.coalesce(F.when(wild, F.like(F.col(column), pattern)).otherwise(F.contains(F.col(column), F.col("term"))), F.lit(False))
+
+    found = terms.select("term").join(catalogue, holds("name_ar") | holds("vendor") | holds("description_ar"))
+    hits = found.groupBy("term").agg(F.count("product_id").alias("products"))
+    return terms.join(hits, "term", "left").fillna(0, ["products"])
+
+
+_FOLD = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SEARCH_DEMAND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'GET' AND path = '/api/products'),
+p AS (SELECT client_ip, list_filter(string_split(query, '&'), lambda x: starts_with(x, 'search='))[1] AS part FROM r),
+t AS (
+  SELECT {_FOLD.format("substr(part, 8)")} AS term, count(*) AS searches, count(DISTINCT client_ip) AS clients
+  FROM p WHERE length(part) > 7 GROUP BY 1
+)
+SELECT term, searches, clients,
+       (SELECT count(*) FROM products p
+        WHERE p.is_active AND ({" OR ".join(f"{_FOLD.format('p.' + c)} LIKE '%' || t.term || '%'" for c in SEARCHED)})) AS products
+FROM t
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dukkan.functions.components import connected_components
-from dukkan.functions.expressions import SOLD_STATUSES, sum_money
+from dukkan.functions.expressions import REVENUE_STATUSES, SOLD_STATUSES, sum_money
 from dukkan.sources.sinks import materialize
 
 BASKET_BLOCK = 256  # products of a basket that one task pairs with all others of the basket
@@ -181,3 +181,36 @@ SELECT client_ip, started_at, ended_at, requests, products_viewed,
        CASE WHEN pays THEN 'checkout' WHEN products_viewed > 0 THEN 'product' WHEN lists THEN 'catalogue' ELSE 'other' END AS stage
 FROM s
 """
+
+
+# ---------------------------------------------------------------- cohorts
+
+def buyer_cohorts(orders: DataFrame) -> DataFrame:
+    """Buyers by the month of their first purchase, and what they buy in each later month.
+
+    A customer is an email, with or without an account. Purchases are summed
+    per customer and month first, so a customer with very many orders has one row a month.
+    """
+    bought = orders.filter(F.col("status").isin(REVENUE_STATUSES) & F.col("created_at").isNotNull()).select(
+        normal_email(F.col("customer_email")).alias("email"), "total_sar",
+        (F.year("created_at") * 12 + F.month("created_at") - 1).cast("long").alias("month"),
+    ).filter("email IS NOT NULL")
+    monthly = bought.groupBy("email", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_sar").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("email"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return monthly.withColumn("first", first).groupBy(cohort.alias("cohort"), (F.col("month") - F.col("first")).alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("spent").cast("decimal(18,2)").alias("revenue")
+    )
+
+
+BUYER_COHORTS_SQL = """
+WITH b AS (
+  SELECT lower(trim(customer_email)) AS email, date_trunc('month', created_at AT TIME ZONE 'UTC') AS month, total_sar
+  FROM shop_orders
+  WHERE status IN ('paid', 'processing', 'completed') AND created_at IS NOT NULL AND lower(trim(customer_email)) <> ''
+),
+f AS (SELECT *, min(month) OVER (PARTITION BY email) AS first FROM b)
+SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, month) AS months_later, count(DISTINCT email) AS customers,
+       count(*) AS orders, sum(total_sar)::DECIMAL(18,2) AS revenue
+FROM f GROUP BY 1, 2
+"""

@@ -244,13 +244,11 @@ def _unreadable(changes: Column) -> Column:
     return reduce(Column.__or__, [F.coalesce(b, F.lit(False)) for b in bad])
 
 
-def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply partial updates; absent fields keep, explicit nulls clear, the last accepted change per field wins.
+def judge_patches(patches: DataFrame) -> DataFrame:
+    """Add ``accepted`` and ``reason`` to each patch.
 
     A patch is rejected when its body does not parse, it names no patchable
-    field, it sets name_ar or price_sar to null, or a price or flag can't be read. Returns ``(outcomes,
-    changed_products)``: changed products carry all columns after the patch
-    and updated_at of their last accepted request. Unknown ids change nothing.
+    field, it sets name_ar or price_sar to null, or a price or flag can't be read.
     """
     names = F.map_keys(F.col("changes"))
     has_any = F.exists(names, lambda k: k.isin(*PATCHABLE))
@@ -265,7 +263,17 @@ def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame,
         .when(nulls_required, F.lit("required_null"))
         .when(_unreadable(F.col("changes")), F.lit("bad_value"))
     )
-    judged = patches.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return patches.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def patch_products(products: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply partial updates; absent fields keep, explicit nulls clear, the last accepted change per field wins.
+
+    Patches that ``judge_patches`` rejects change nothing. Returns ``(outcomes,
+    changed_products)``: changed products carry all columns after the patch
+    and updated_at of their last accepted request. Unknown ids change nothing.
+    """
+    judged = judge_patches(patches)
     outcomes = judged.select("request_id", "product_id", "accepted", "reason")
     entries = judged.filter("accepted").select(
         "product_id", "ts", "request_id", F.explode("changes").alias("field", "value")

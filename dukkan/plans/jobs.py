@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF
 from dukkan.functions.schemas import SHOP_TABLES
-from dukkan.operators import accounts, catalog, checkout, customers, fulfilment, imports, maintenance, orders, reconciliation, reports
+from dukkan.operators import accounts, catalog, checkout, customers, fulfilment, imports, maintenance, orders, prices, reconciliation, reports, stock, timelines
 from dukkan.plans import checkout_batch, pages, payment_batch, seeds
 from dukkan.plans.fulfilment_run import run_fulfilment
 from dukkan.plans.order_months import month_totals, publish_months
@@ -29,6 +29,7 @@ from dukkan.sources.events import (
     paid_events,
     parse_payment_events,
     verify_event_signatures,
+    webhook_secret,
 )
 from dukkan.sources.requests import route
 from dukkan.sources.table_log import TableLog
@@ -160,6 +161,44 @@ def visit_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     return customers.visit_funnel(Tables(spark, root).api_requests)
 
 
+def buyer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.buyer_cohorts(Tables(spark, root).shop_orders)
+
+
+def order_timelines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all timelines in ranges of orders, so that reading one order's skips the files and row groups of others."""
+    t = Tables(spark, root)
+    paid, _ = paid_events(t.payment_events, webhook_secret(spark))
+    rows = timelines.order_timelines(
+        t.shop_orders, t.payments, t.gateway_responses, paid, t.order_items, t.email_logs, t.api_requests
+    )
+    in_ranges = rows.repartitionByRange("order_id", "position").sortWithinPartitions("order_id", "position")
+    return sinks.write_snapshot(spark, {"order_timelines": in_ranges}, new_run_dir(spark, "order_timelines"))["order_timelines"]
+
+
+# ---------------------------------------------------------------- stock and demand
+
+def licence_link_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.licence_link_audit(t.order_items, t.license_keys)
+
+
+def restock_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.restock_plan(t.products, t.license_keys, t.order_items, t.shop_orders, DEFAULT_AS_OF)
+
+
+def price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stretches = sinks.materialize(prices.price_stretches(t.products, maintenance.product_patches(t.api_requests)), "price_stretches")
+    return prices.price_history(stretches, t.order_items, t.shop_orders)
+
+
+def search_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.search_demand(t.api_requests, t.products)
+
+
 # ---------------------------------------------------------------- catalogue
 
 def search_catalog_job(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +454,7 @@ def parse_payment_events_job(spark: SparkSession, root: str) -> DataFrame:
 def verify_event_signatures_job(spark: SparkSession, root: str) -> DataFrame:
     """Check webhook signatures; events that fail go to a quarantine with the reason."""
     t = Tables(spark, root)
-    checked = verify_event_signatures(distinct_events(t.payment_events), payment_batch.WEBHOOK_SECRET)
+    checked = verify_event_signatures(distinct_events(t.payment_events), webhook_secret(spark))
     written = sinks.write_snapshot(
         spark,
         {
@@ -431,12 +470,12 @@ def verify_event_signatures_job(spark: SparkSession, root: str) -> DataFrame:
 
 def event_quarantine_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Rejected gateway events per day, channel and reason."""
-    return event_quarantine_report(Tables(spark, root).payment_events, payment_batch.WEBHOOK_SECRET)
+    return event_quarantine_report(Tables(spark, root).payment_events, webhook_secret(spark))
 
 
 def apply_payments_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    good, _ = paid_events(t.payment_events, payment_batch.WEBHOOK_SECRET)
+    good, _ = paid_events(t.payment_events, webhook_secret(spark))
     applied, _ = fulfilment.apply_payments(good, t.payments, t.shop_orders)
     return applied.select("payment_id", "order_id", "payment_method", "previous_status", "amount_mismatch", "known_payment")
 
@@ -497,7 +536,7 @@ def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply every valid paid event: payments, orders, key allocation and licence mails, all committed together."""
     t = Tables(spark, root)
     bases = checkout_batch.max_ids({"payments": t.payments, "email_logs": t.email_logs})
-    outputs = payment_batch.run_payment_batch(t, t.payment_events, payment_batch.WEBHOOK_SECRET, bases)
+    outputs = payment_batch.run_payment_batch(t, t.payment_events, webhook_secret(spark), bases)
     written = sinks.write_snapshot(spark, outputs, new_run_dir(spark, "payment_events_batch"))
     return written["report"]
 
@@ -505,7 +544,7 @@ def payment_events_batch_job(spark: SparkSession, root: str) -> DataFrame:
 def gateway_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Compare the gateway's answers and paid events with the payments; add the payment rows that the shop missed."""
     t = TableLog(spark, root, new_run_dir(spark, "gateway_reconciliation"))
-    good, _ = paid_events(t.payment_events, payment_batch.WEBHOOK_SECRET)
+    good, _ = paid_events(t.payment_events, webhook_secret(spark))
     report = sinks.materialize(reconciliation.reconcile(t.gateway_responses, t.payments, good), "reconciled")
     missing = reconciliation.missing_payments(report, t.gateway_responses, t.shop_orders, checkout_batch.max_id(t.payments))
     return t.commit({"payments": missing}, reports={"findings": report})["findings"]
@@ -513,7 +552,7 @@ def gateway_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fulfilment_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Import keys, apply payments and apply licence receipts, each stage on what the one before has committed."""
-    return run_fulfilment(TableLog(spark, root, new_run_dir(spark, "fulfilment_run")), payment_batch.WEBHOOK_SECRET)
+    return run_fulfilment(TableLog(spark, root, new_run_dir(spark, "fulfilment_run")), webhook_secret(spark))
 
 
 # ---------------------------------------------------------------- maintenance
@@ -595,11 +634,11 @@ def seed_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the default seeds where absent; report per table how many seeds were inserted and kept."""
     t = Tables(spark, root)
     settings = maintenance.upsert_settings(None, maintenance.settings_changes(t.api_requests))
-    stored = {"categories": t.categories, "settings": settings, "coupons": t.coupons, "shop_users": t.shop_users}
+    stored = {"categories": t.categories, "products": t.products, "settings": settings, "coupons": t.coupons, "shop_users": t.shop_users}
     seed = seeds.seed_rows(spark, admin_email="admin@example.com")
-    bases = checkout_batch.max_ids({name: t.read(name) for name in ("categories", "coupons", "shop_users")})
+    bases = checkout_batch.max_ids({name: t.read(name) for name in ("categories", "products", "coupons", "shop_users")})
     plan = seeds.plan_seed_load(stored, seed, bases)
-    sizes = {"categories": len(seeds.SEED_CATEGORIES), "settings": len(seeds.SEED_SETTINGS),
+    sizes = {"categories": len(seeds.SEED_CATEGORIES), "products": len(seeds.SEED_PRODUCTS), "settings": len(seeds.SEED_SETTINGS),
              "coupons": len(seeds.SEED_COUPONS), "shop_users": 1}
     report = None
     for table, rows in plan.items():
@@ -654,7 +693,9 @@ def payment_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "payment_events_stream")
     source, pattern = stream_location(spark, root, "payment_events")
     # A stored log's part files are not in arrival order, so all of them form the first micro-batch.
-    query = payment_stream.start_payment_stream(spark, source, root, work, file_pattern=pattern, files_per_batch=None)
+    query = payment_stream.start_payment_stream(
+        spark, source, root, work, webhook_secret(spark), file_pattern=pattern, files_per_batch=None
+    )
     query.awaitTermination()
     return payment_stream.read_stream_report(spark, work)
 

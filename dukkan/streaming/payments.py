@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.ranking import sequence_by
 from dukkan.functions.schemas import SCHEMAS
-from dukkan.plans.payment_batch import WEBHOOK_SECRET, Handled, apply_checked
+from dukkan.plans.payment_batch import Handled, apply_checked
 from dukkan.sources import sinks
 from dukkan.sources.events import checked_events, split_checked
 from dukkan.sources.tables import Tables
@@ -243,7 +243,7 @@ def compact_changes(spark: SparkSession, base: Tables, batches_dir: str, through
 
 
 def process_batch(spark: SparkSession, base: Tables, batches_dir: str, events: DataFrame, batch_id: int,
-                  secret: str | None = WEBHOOK_SECRET, compact_every: int = COMPACT_EVERY,
+                  secret: str | None, compact_every: int = COMPACT_EVERY,
                   rows_per_part: int = ROWS_PER_PART) -> None:
     """Apply one micro-batch of raw events and commit its snapshot under ``batch=<batch_id>``.
 
@@ -271,8 +271,8 @@ def start_payment_stream(
     source_dir: str,
     tables_root: str,
     work_dir: str,
+    secret: str | None,
     file_pattern: str = "*.parquet",
-    secret: str | None = WEBHOOK_SECRET,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
     files_per_batch: int | None = 1,
@@ -285,7 +285,8 @@ def start_payment_stream(
     every available file when None (for a stored table whose part files are
     not in arrival order). Calling again with the same ``work_dir`` resumes
     after the last committed batch. ``rows_per_part`` is about the number of rows
-    that are read to look up one payment, order or key.
+    that are read to look up one payment, order or key. Webhooks must be signed with
+    ``secret``; without one, every event is taken as valid.
     """
     batches_dir = f"{work_dir}/batches"
     reader = spark.readStream.schema(SCHEMAS["payment_events"]).option("pathGlobFilter", file_pattern)

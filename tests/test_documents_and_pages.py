@@ -89,25 +89,31 @@ def test_exported_documents_keep_null_fields_and_round_trip(spark, workdir):
 def test_seed_load_is_idempotent_and_stored_rows_win(spark):
     stored = {
         "categories": table(spark, "categories", [{"id": 1, "slug": "documents", "name_ar": "stored name"}]),
+        "products": table(spark, "products", [{"id": 5, "sku": "BACKUP-ONE-1Y", "category_id": 1, "name_ar": "stored name"}]),
         "settings": spark.createDataFrame([("vat_rate", "16", None)], "key_name string, value string, updated_at timestamp"),
         "coupons": table(spark, "coupons", []),
         "shop_users": table(spark, "shop_users", [{"id": 9, "name": "boss", "email": "boss@example.test", "role": "admin"}]),
     }
     seed = seeds.seed_rows(spark, admin_email="admin@example.test")
-    plan = seeds.plan_seed_load(stored, seed, {"categories": 1, "coupons": 0, "shop_users": 9})
+    plan = seeds.plan_seed_load(stored, seed, {"categories": 1, "products": 5, "coupons": 0, "shop_users": 9})
     slugs = sorted(r.slug for r in plan["categories"].collect())
     assert "documents" not in slugs and len(slugs) == len(seeds.SEED_CATEGORIES) - 1
     assert min(r.id for r in plan["categories"].collect()) == 2
+    # The stored product wins; the one for documents goes to the stored category.
+    products = {r.sku: (r.id, r.category_id) for r in plan["products"].collect()}
+    assert "BACKUP-ONE-1Y" not in products and sorted(p[0] for p in products.values()) == [6, 7]
+    assert products["DOCS-HOME-1Y"][1] == 1
     assert "vat_rate" not in {r.key_name for r in plan["settings"].collect()}
     assert plan["shop_users"].count() == 0
     # Loading again on top of the result inserts nothing.
     after = {
         "categories": stored["categories"].unionByName(plan["categories"], allowMissingColumns=True),
+        "products": stored["products"].unionByName(plan["products"], allowMissingColumns=True),
         "settings": stored["settings"].unionByName(plan["settings"], allowMissingColumns=True),
         "coupons": stored["coupons"].unionByName(plan["coupons"], allowMissingColumns=True),
         "shop_users": stored["shop_users"],
     }
-    again = seeds.plan_seed_load(after, seed, {"categories": 9, "coupons": 9, "shop_users": 9})
+    again = seeds.plan_seed_load(after, seed, {"categories": 9, "products": 9, "coupons": 9, "shop_users": 9})
     assert all(df.count() == 0 for df in again.values())
 
 

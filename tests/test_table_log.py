@@ -13,6 +13,7 @@ from dukkan.functions.schemas import SCHEMAS
 from dukkan.plans import jobs
 from dukkan.plans.fulfilment_run import run_fulfilment
 from dukkan.sources import table_log
+from dukkan.sources.events import TEST_MODE_SECRET
 from dukkan.sources.table_log import TableLog
 from dukkan.sources.tables import table_path
 from tests.conftest import table
@@ -82,12 +83,12 @@ def test_fulfilment_stages_build_on_each_other(spark, workdir):
 def test_fulfilment_laws_hold_on_stored_tables(spark, small_dir, workdir):
     tables = TableLog(spark, small_dir, workdir)
     held = {r.license_key_id for r in tables.order_items.where("license_key_id IS NOT NULL").collect()}
-    assert run_fulfilment(tables, jobs.payment_batch.WEBHOOK_SECRET).count() > 0
+    assert run_fulfilment(tables, TEST_MODE_SECRET).count() > 0
     after = tables.latest()
     given = [r.license_key_id for r in after.order_items.where("license_key_id IS NOT NULL").collect() if r.license_key_id not in held]
     assert given and len(given) == len(set(given))
     before = state(after)
-    assert run_fulfilment(after, jobs.payment_batch.WEBHOOK_SECRET).count() == 0
+    assert run_fulfilment(after, TEST_MODE_SECRET).count() == 0
     assert state(after.latest()) == before
 
 
