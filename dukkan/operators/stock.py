@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.functions.expressions import DEFAULT_AS_OF, REVENUE_STATUSES, ts_lit
+from dukkan.sources.sinks import materialize
 
 
 def licence_link_audit(items: DataFrame, keys: DataFrame) -> DataFrame:
@@ -99,3 +100,39 @@ LATERAL (SELECT count(*) AS n FROM order_items i JOIN shop_orders o ON o.id = i.
            AND o.created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND o.created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00') s
 WHERE p.is_active
 """
+
+
+FORECAST_MONTHS = 6  # months of sales from which a product's share is taken
+TREND_MONTHS = 3     # steps between months from which the shop's growth is taken
+
+
+def _forecast(totals: dict[int, int], last: int):
+    """Forecast of the month after the one ``last`` months ago, from that month and the five before it."""
+    seen = range(last, last + FORECAST_MONTHS)
+    growth = (totals[last] - totals[last + TREND_MONTHS]) / TREND_MONTHS
+    level = max(0.0, totals[last] + growth) / max(1, sum(totals[m] for m in seen))
+    return sum((F.col(f"m{m}") for m in seen), F.lit(0)) * F.lit(level)
+
+
+def demand_forecast(products: DataFrame, items: DataFrame, orders: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Licence sales per active product in the last month, their forecast from earlier months, and next month's forecast.
+
+    ``as_of`` is the first of a month. A month's forecast is the shop's expected
+    number of lines (the month before, plus the average growth of the last
+    three) times the product's share of the last six months' lines. Most products
+    sell a few licences a month, so the share is much steadier than last month's number.
+    """
+    end = ts_lit(as_of)
+    month = F.lit(as_of.year * 12 + as_of.month) - F.year("created_at") * 12 - F.month("created_at")
+    months = range(1, FORECAST_MONTHS + 2)
+    sold = orders.filter(F.col("status").isin(REVENUE_STATUSES) & (F.col("created_at") < end)).select(
+        F.col("id").alias("order_id"), month.alias("ago")
+    ).filter(F.col("ago") <= months[-1])
+    per_product = items.select("order_id", "product_id").join(sold, "order_id").groupBy("product_id").agg(
+        *[F.count_if(F.col("ago") == m).alias(f"m{m}") for m in months]
+    )
+    active = products.filter("is_active").select(F.col("id").alias("product_id"))
+    counts = materialize(active.join(per_product, "product_id", "left").fillna(0), "monthly_sales")
+    row = counts.agg(*[F.sum(f"m{m}").alias(f"m{m}") for m in months]).first()
+    totals = {m: row[f"m{m}"] or 0 for m in months}
+    return counts.select("product_id", F.col("m1").alias("last_sold"), _forecast(totals, 2).alias("last_forecast"), _forecast(totals, 1).alias("next_forecast"))

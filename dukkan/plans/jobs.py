@@ -188,6 +188,13 @@ def restock_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return stock.restock_plan(t.products, t.license_keys, t.order_items, t.shop_orders, DEFAULT_AS_OF)
 
 
+def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """June's licence sales with their forecast from the months before, and July's forecast."""
+    t = Tables(spark, root)
+    forecast = stock.demand_forecast(t.products, t.order_items, t.shop_orders, DEFAULT_AS_OF)
+    return forecast.toDF("product_id", "june_sold", "june_forecast", "july_forecast")
+
+
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     stretches = sinks.materialize(prices.price_stretches(t.products, maintenance.product_patches(t.api_requests)), "price_stretches")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 from dukkan.functions.ranking import total_before
@@ -129,3 +130,28 @@ def test_timeline_orders_events_of_one_time_by_kind(spark):
         (1, 1, "mail_sent", 7), (1, 2, "ordered", 1), (1, 3, "payment_started", 5), (1, 4, "paid", 8), (1, 5, "tracked", 4),
         (2, 1, "paid", 9), (2, 2, "tracked", 4),
     ]
+
+
+def test_forecast_beats_last_month_and_sees_no_later_orders(spark):
+    """200 products with a steady demand of their own, over eight months."""
+    rng = random.Random(1)
+    rates = {p: rng.choice([0.5, 1, 2, 8]) for p in range(1, 201)}
+    orders, items, sold = [], [], {}
+    for m in range(8):
+        start = dt.datetime(2025 + (m + 10) // 12, (m + 10) % 12 + 1, 1)
+        orders.append({"id": m, "status": "completed", "created_at": start + dt.timedelta(days=rng.randint(0, 27))})
+        for p, rate in rates.items():
+            n = sum(rng.random() < rate / 20 for _ in range(20))
+            sold[p, m] = n
+            items += [{"id": len(items) + i, "order_id": m, "product_id": p} for i in range(n)]
+    products = table(spark, "products", [{"id": p, "is_active": p != 200} for p in range(1, 202)])
+    lines, headers = table(spark, "order_items", items), table(spark, "shop_orders", orders)
+    got = {r.product_id: r for r in stock.demand_forecast(products, lines, headers).collect()}
+    assert sorted(got) == [*range(1, 200), 201]
+    assert all(got[p].last_sold == sold[p, 7] for p in range(1, 200))
+    assert (got[201].last_sold, got[201].last_forecast, got[201].next_forecast) == (0, 0.0, 0.0)
+    error = sum((got[p].last_forecast - sold[p, 7]) ** 2 for p in range(1, 200))
+    assert error < sum((sold[p, 6] - sold[p, 7]) ** 2 for p in range(1, 200))
+    earlier = stock.demand_forecast(products, lines, headers.filter("created_at < '2026-06-01'")).collect()
+    assert {r.product_id: r.last_forecast for r in earlier} == {p: r.last_forecast for p, r in got.items()}
+    assert all(r.last_forecast == 0 for r in stock.demand_forecast(products, lines, headers.limit(0)).collect())
