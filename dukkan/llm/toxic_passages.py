@@ -101,7 +101,12 @@ class ToxicityModel:
         return max(0.0, self.decay * score - math.log(max(1.0, self.scale * n_words)))
 
     def probability(self, evidence: float) -> float:
-        return 1.0 / (1.0 + math.exp(-max(-50.0, min(50.0, self.slope * evidence + self.offset))))
+        """Probability of a text with this much evidence, which counts by its logarithm.
+
+        Evidence grows with every toxic passage. Taken as it is, a few texts full of
+        them would set the slope, and two toxic words in a short text would not do.
+        """
+        return 1.0 / (1.0 + math.exp(-max(-50.0, min(50.0, self.slope * math.log1p(evidence) + self.offset))))
 
 
 def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +160,10 @@ def _decay(counts: np.ndarray, scores: np.ndarray) -> float:
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic fit of labels on evidence, with softened labels so that it stays finite."""
+    """Logistic fit of labels on the logarithm of evidence, with softened labels so that it stays finite."""
     toxic, clean = labels.sum(), (1 - labels).sum()
     goal = np.where(labels > 0, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    x = np.stack([evidence, np.ones_like(evidence)], 1)
+    x = np.stack([np.log1p(evidence), np.ones_like(evidence)], 1)
     w = np.array([0.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
