@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dukkan.llm.credentials import find_secrets
 from dukkan.llm.line_frequency import judge_lines
 from dukkan.llm.main_text import extract_main_text
-from dukkan.llm.mixture import mixture_plan
+from dukkan.llm.mixture import mixed_shares
 from dukkan.llm.near_duplicates import near_duplicate_groups
 from dukkan.llm.packing import pack_documents
 from dukkan.llm.passage_quality import fit_quality, score_quality
@@ -99,11 +99,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a mix of all documents by source weights takes of each one, and where it first appears."""
-    plan = mixture_plan(_table(spark, sf_dir, "documents"))
-    return plan.select(
-        "doc_id", "size", "source_size", "target", "taken", F.array_min(F.transform("passes", lambda p: p["position"])).alias("first_position")
-    )
+    """What a mix of all documents by source weights holds of each one, and where it first appears in training order."""
+    return mixed_shares(_table(spark, sf_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
